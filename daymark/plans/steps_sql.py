@@ -24,13 +24,17 @@ versions AS (
     AND e.received_at_ms >= epoch_ms(win.ws) AND e.received_at_ms < epoch_ms(win.we)
 )"""
 
-# Newest in-window version per payment, with receipt instant and report day.
-LATEST_CTE = WINDOW_VERSIONS_CTE + """,
+def latest_cte(tiebreak: tuple[str, ...]) -> str:
+    """Window CTEs ending in `latest`: the newest in-window version per payment.
+
+    Copies of one event (same time and id) are told apart by `tiebreak`, NULL lowest,
+    in the order the query carries those columns.
+    """
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in tiebreak)
+    return WINDOW_VERSIONS_CTE + f""",
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY lifecycle_id
-                               ORDER BY occurred_at DESC NULLS LAST, event_id DESC,
-                                        -- copies of one event: NULL loses, fixed column order
-                                        received_at_ms DESC NULLS LAST, office_id DESC NULLS LAST, amount_usd DESC NULLS LAST, entity DESC NULLS LAST, portfolio DESC NULLS LAST, channel DESC NULLS LAST, class DESC NULLS LAST, final_portfolio DESC NULLS LAST, channel_type DESC NULLS LAST, payment_source DESC NULLS LAST, outcome_decision DESC NULLS LAST, country_code DESC NULLS LAST, customer_type DESC NULLS LAST, new_beneficiary_flag DESC NULLS LAST, receiver_transaction_currency DESC NULLS LAST, sender_transaction_currency DESC NULLS LAST, transaction_type DESC NULLS LAST) AS rn
+                               ORDER BY occurred_at DESC NULLS LAST, event_id DESC, {order}) AS rn
   FROM versions
 ),
 latest AS (
@@ -39,6 +43,16 @@ latest AS (
   FROM ranked WHERE rn = 1
 )"""
 
+
+VERSION_TIEBREAK = (
+    "received_at_ms", "office_id", "amount_usd", "entity", "portfolio", "channel", "class", "final_portfolio",
+    "channel_type", "payment_source", "outcome_decision", "country_code", "customer_type", "new_beneficiary_flag",
+    "receiver_transaction_currency", "sender_transaction_currency", "transaction_type",
+)
+
+# Newest in-window version per payment, with receipt instant and report day.
+LATEST_CTE = latest_cte(VERSION_TIEBREAK)
+
 DIMENSION_LIST = (
     "entity, portfolio, channel, class, final_portfolio, channel_type, payment_source, outcome_decision, "
     "country_code, customer_type, new_beneficiary_flag, receiver_transaction_currency, "
