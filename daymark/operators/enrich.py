@@ -31,16 +31,22 @@ def enrich_left(
     value: str = "channel",
     alias: str = "channel_subtype",
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    fits_broadcast: bool | None = None,
 ) -> DataFrame:
     """Left-join the lookup's `value` onto `rows` by exact key equality.
 
     A key with k lookup rows yields k output rows (repeated lookup rows included); rows with
-    no match, or a NULL key, appear once with NULL. NULL lookup keys match nothing.
+    no match, or a NULL key, appear once with NULL. NULL lookup keys match nothing. The
+    lookup is broadcast when it has at most `max_broadcast_rows` rows; pass `fits_broadcast`
+    when that was already checked.
     """
     side = lookup.where(F.col(lookup_key).isNotNull()).select(
         F.col(lookup_key).alias("_lookup_key"), F.col(value).alias(alias)
     )
-    side = broadcast_if_small(side, max_broadcast_rows)
+    if fits_broadcast is None:
+        fits_broadcast = side.count() <= max_broadcast_rows
+    if fits_broadcast:
+        side = F.broadcast(side)
     return rows.join(side, rows[key] == side["_lookup_key"], "left").drop("_lookup_key")
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from daymark.functions.clocks import instant
 from daymark.plans.config import ReportSpec
@@ -30,6 +31,9 @@ class StagedRun:
     run_id: str
     rows_written: int
     as_of: dt.datetime
+    run_seq: int
+    # Re-read the log for the sequence number at commit time (slower, safe with a stale stage).
+    recheck_seq: bool = False
 
 
 @dataclass(frozen=True)
@@ -53,16 +57,25 @@ def stage_run(
     Raises WindowError before writing anything when the report cannot run.
     """
     as_of = instant(as_of)
-    window = resolve_window(store.log(), spec.report_name, as_of, spec.lookback_days, initial_start)
+    history = store.log().where(F.col("report_name") == F.lit(spec.report_name)).cache()
+    try:
+        window = resolve_window(history, spec.report_name, as_of, spec.lookback_days, initial_start)
+        run_seq = (history.agg(F.max("run_seq").alias("m")).collect()[0]["m"] or 0) + 1
+    finally:
+        history.unpersist()
     run_id = new_run_id()
     written = store.write_run(report_rows(sources, window, spec), spec.report_name, run_id)
-    return StagedRun(spec=spec, window=window, run_id=run_id, rows_written=written, as_of=as_of)
+    return StagedRun(spec=spec, window=window, run_id=run_id, rows_written=written, as_of=as_of, run_seq=run_seq)
 
 
 def commit_run(store: MartStore, staged: StagedRun) -> RunResult:
-    """Append the run's Done log row, which makes its rows (and its delete) visible."""
+    """Append the run's Done log row, which makes its rows (and its delete) visible.
+
+    The sequence number was taken when the run was staged; one writer per report keeps it
+    unique. Should another run of the report have committed since, the next one is used.
+    """
     spec = staged.spec
-    run_seq = store.next_run_seq(spec.report_name)
+    run_seq = max(staged.run_seq, store.next_run_seq(spec.report_name)) if staged.recheck_seq else staged.run_seq
     store.commit_run(
         {
             "proc_name": spec.proc_name,

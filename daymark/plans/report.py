@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from daymark.functions.clocks import ts_lit
 from daymark.operators.aggregate import kpi_aggregate
-from daymark.operators.enrich import attach_side_measures, enrich_left, loss_measures
+from daymark.operators.enrich import BROADCAST_ROW_LIMIT, attach_side_measures, enrich_left, loss_measures
+from daymark.operators.filters import filter_event_types
+from daymark.session import ensure_checkpoint_dir
 from daymark.plans.config import ReportSpec
 from daymark.plans.extract import restate_window
 from daymark.plans.window import RefreshWindow
@@ -18,8 +20,23 @@ from daymark.sources.tables import EventSources
 def enriched_payments(sources: EventSources, window: RefreshWindow, spec: ReportSpec) -> DataFrame:
     """Newest version per payment in the window, with loss measures and channel subtype."""
     latest = restate_window(sources.events, window, spec.event_types, spec.receipt_upper_bound)
-    with_losses = attach_side_measures(latest, loss_measures(sources.loss_cases, spec.loss_types))
-    return enrich_left(with_losses, sources.lookup)
+    measures = sources.measures if sources.measures is not None else loss_measures(sources.loss_cases, spec.loss_types)
+    with_losses = attach_side_measures(latest, measures)
+    return enrich_left(with_losses, sources.lookup, fits_broadcast=sources.lookup_fits_broadcast)
+
+
+def prepare_sources(sources: EventSources, spec: ReportSpec) -> EventSources:
+    """Settle, once for a series of runs of `spec`, what every run would otherwise recompute.
+
+    The events are narrowed to the report's types and checkpointed (reliably, in the
+    session's checkpoint folder), the per-payment loss measures are computed and
+    checkpointed, and the lookup's broadcast size check is made once.
+    """
+    ensure_checkpoint_dir(sources.events.sparkSession)
+    events = filter_event_types(sources.events, spec.event_types).checkpoint(eager=True)
+    measures = loss_measures(sources.loss_cases, spec.loss_types).checkpoint(eager=True)
+    fits = sources.lookup.where(F.col("lookup_key").isNotNull()).count() <= BROADCAST_ROW_LIMIT
+    return EventSources(events, sources.lookup, sources.loss_cases, measures=measures, lookup_fits_broadcast=fits)
 
 
 def report_rows(sources: EventSources, window: RefreshWindow, spec: ReportSpec) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daymark.functions.clocks import day_start, from_micros, instant, ts_lit
 from daymark.plans.config import CHANNEL_MIX, DAILY_KPI, PILOT_ALERT, SCHEDULED_AS_OF, ReportSpec
 from daymark.plans.refresh import RunResult, adopt_tables, refresh_report, stage_run
-from daymark.plans.report import align_to_mart
+from daymark.plans.report import align_to_mart, prepare_sources
 from daymark.plans.steps import channel_daily_kpi_frame, scheduled_window
 from daymark.plans.store import DONE, MartStore, delete_report_tail, visible_rows
 from daymark.session import scratch_dir
@@ -218,21 +218,12 @@ def daily_backfill_replay(
 ) -> DataFrame:
     """Backfill a new deployment: replay the daily run over history from an empty mart and log.
 
-    The event inputs are narrowed to the report's event types and checkpointed once, so each
-    of the daily runs re-reads only what it can use.
+    The inputs are prepared once (events narrowed to the report's types, loss measures
+    computed, both checkpointed), so each daily run re-reads only what it can use.
     """
     store = MartStore.create(spark, scratch_dir(spark, "backfill-replay"))
-    sources = EventSources.from_dir(spark, tables_dir)
-    from daymark.operators.filters import filter_event_types
-    from daymark.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    narrowed = EventSources(
-        events=filter_event_types(sources.events, spec.event_types).checkpoint(eager=True),
-        lookup=sources.lookup,
-        loss_cases=sources.loss_cases,
-    )
-    replay_daily(store, narrowed, spec, first_day, last_day, initial_start)
+    sources = prepare_sources(EventSources.from_dir(spark, tables_dir), spec)
+    replay_daily(store, sources, spec, first_day, last_day, initial_start)
     return store.visible_rows(spec.report_name)
 
 

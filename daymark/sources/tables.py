@@ -51,11 +51,17 @@ def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class EventSources:
-    """The three inputs of a report refresh: the event store, the office lookup and loss cases."""
+    """The three inputs of a report refresh: the event store, the office lookup and loss cases.
+
+    `measures` (per-payment loss measures) and `lookup_fits_broadcast` may be settled once
+    for a series of runs; see `daymark.plans.report.prepare_sources`.
+    """
 
     events: DataFrame
     lookup: DataFrame
     loss_cases: DataFrame
+    measures: DataFrame | None = None
+    lookup_fits_broadcast: bool | None = None
 
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str) -> "EventSources":
