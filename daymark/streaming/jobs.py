@@ -77,3 +77,53 @@ def late_arrivals_per_hour(events: DataFrame, spec: ReportSpec = DAILY_KPI) -> D
 def streaming_late_arrival_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC ingestion hour: arriving events and how many are a day or more late."""
     return _run(spark, late_arrivals_per_hour(event_stream(spark, tables_dir)), "stream-late", ["ingest_hour"])
+
+
+# Longest delay between receipt and ingestion a version may have and still count in the
+# streaming channel KPI; later versions are ignored, as a refresh with this lookback would.
+MAX_WAIT_DAYS = 120
+KPI_STATE_COLUMNS = ("event_id", "received_at_ms", "office_id", "amount_usd")
+
+
+def timely_versions(events: DataFrame, spec: ReportSpec = DAILY_KPI, max_wait_days: int = MAX_WAIT_DAYS) -> DataFrame:
+    """Payment versions that arrived within `max_wait_days` of their receipt (a stateless filter)."""
+    lag = ingest_lag_micros(F.col("ingested_at"), F.col("received_at_ms"))
+    return events.where(
+        matches_types(F.col("event_type"), spec.event_types)
+        & F.col("received_at_ms").isNotNull()
+        & (lag <= F.lit(max_wait_days * MICROS_PER_DAY))
+    )
+
+
+def newest_timely_version(events: DataFrame, spec: ReportSpec = DAILY_KPI, max_wait_days: int = MAX_WAIT_DAYS) -> DataFrame:
+    """Streaming aggregation: newest timely version per payment, carrying what the KPI needs."""
+    newest = F.max(F.struct(*_version_order(), *[F.col(c) for c in KPI_STATE_COLUMNS])).alias("_newest")
+    state = timely_versions(events, spec, max_wait_days).groupBy("lifecycle_id").agg(newest)
+    return state.select("lifecycle_id", *[F.col(f"_newest.{c}").alias(c) for c in KPI_STATE_COLUMNS])
+
+
+def channel_kpi_from_state(state: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Daily payments and amount per channel subtype from the newest version of each payment."""
+    from daymark.functions.clocks import millis_to_instant, utc_date
+    from daymark.operators.aggregate import money_sum
+    from daymark.operators.enrich import enrich_left
+
+    days = state.withColumn("report_date", utc_date(millis_to_instant(F.col("received_at_ms"))))
+    return (
+        enrich_left(days, lookup)
+        .groupBy("report_date", "channel_subtype")
+        .agg(F.count(F.lit(1)).alias("count_of_payments"), money_sum("amount_usd").alias("transaction_amount_usd"))
+    )
+
+
+def streaming_daily_channel_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily payment count and amount per channel subtype kept current from the event stream.
+
+    The stream maintains the newest version of each payment among versions that arrived
+    within the bounded wait; the KPI is read from that state, so a late version within the
+    wait moves its payment to its own receipt day, and later ones are ignored.
+    """
+    from daymark.sources.tables import read_named
+
+    state = _run(spark, newest_timely_version(event_stream(spark, tables_dir)), "stream-channel-kpi", ["lifecycle_id"])
+    return channel_kpi_from_state(state, read_named(spark, tables_dir, "office_channels"))

@@ -22,3 +22,21 @@ WITH x AS (
 SELECT ingest_hour, count(*) AS rows, count(*) FILTER (WHERE late) AS late_rows,
        count(*) FILTER (WHERE late AND init) AS initiation_late_rows
 FROM x GROUP BY ingest_hour"""
+
+STREAMING_DAILY_CHANNEL_KPI_SQL = """
+WITH timely AS (
+  SELECT * FROM payment_events
+  WHERE lower(event_type) IN ('transfer_initiation') AND received_at_ms IS NOT NULL
+    AND epoch_us(ingested_at) - received_at_ms * 1000 <= 120 * 86400000000
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY lifecycle_id
+                               ORDER BY occurred_at DESC NULLS LAST, event_id DESC,
+                                        received_at_ms DESC, office_id DESC NULLS LAST,
+                                        amount_usd DESC NULLS LAST) AS rn
+  FROM timely
+)
+SELECT CAST(epoch_ms(r.received_at_ms) AS DATE) AS report_date, o.channel AS channel_subtype,
+       count(*) AS count_of_payments, CAST(sum(r.amount_usd) AS DECIMAL(28,2)) AS transaction_amount_usd
+FROM ranked r LEFT JOIN office_channels o ON r.office_id = o.lookup_key
+WHERE r.rn = 1
+GROUP BY ALL"""
