@@ -79,35 +79,48 @@ def windows_by_report(runs: DataFrame, as_of: dt.datetime, lookback_days: int) -
     )
 
 
-def resolve_window(
-    runs: DataFrame,
+def window_at(
     report_name: str,
+    last_success: dt.datetime | None,
     as_of: dt.datetime,
     lookback_days: int,
     initial_start: dt.datetime | dt.date | None = None,
 ) -> RefreshWindow:
-    """The window one report refreshes at `as_of`; raises WindowError when it cannot run.
+    """The window for a known last success; raises WindowError when the report cannot run.
 
     With no Done run, `initial_start` opens the first window; once a Done run exists it is
     ignored. A run date before the last success would delete days it does not rebuild.
     """
     as_of = instant(as_of)
-    row = (
-        done_runs(runs.where(F.col("report_name") == F.lit(report_name)))
-        .agg(F.unix_micros(F.max("end_time")).alias("last"))
-        .collect()[0]
-    )
-    last = from_micros(row["last"])
-    if last is None:
+    if last_success is None:
         if initial_start is None:
             raise NoSuccessfulRun(f"report {report_name!r} has no Done run and no initial_start was given")
         start = instant(initial_start)
     else:
-        if as_of < last:
-            raise AsOfBeforeLastSuccess(f"as_of {as_of.isoformat()} is before the last success {last.isoformat()}")
-        start = midnight(last.date() - dt.timedelta(days=lookback_days))
-    end = midnight(as_of)
-    return RefreshWindow(report_name=report_name, last_success=last, start=start, end=end)
+        if as_of < last_success:
+            raise AsOfBeforeLastSuccess(
+                f"as_of {as_of.isoformat()} is before the last success {last_success.isoformat()}"
+            )
+        start = midnight(last_success.date() - dt.timedelta(days=lookback_days))
+    return RefreshWindow(report_name=report_name, last_success=last_success, start=start, end=midnight(as_of))
+
+
+def last_success_micros(report_name: str) -> F.Column:
+    """Aggregate: epoch micros of the report's latest Done end (NULL if none)."""
+    done = (F.col("status") == F.lit(DONE)) & (F.col("report_name") == F.lit(report_name))
+    return F.unix_micros(F.max(F.when(done, F.col("end_time")))).alias("last_success_us")
+
+
+def resolve_window(
+    runs: DataFrame,
+    report_name: str,
+    as_of: dt.datetime,
+    lookback_days: int,
+    initial_start: dt.datetime | dt.date | None = None,
+) -> RefreshWindow:
+    """The window one report refreshes at `as_of`, from its run log (one small aggregation)."""
+    row = runs.where(F.col("report_name") == F.lit(report_name)).agg(last_success_micros(report_name)).collect()[0]
+    return window_at(report_name, from_micros(row["last_success_us"]), as_of, lookback_days, initial_start)
 
 
 def window_frame(spark, window: RefreshWindow) -> DataFrame:
