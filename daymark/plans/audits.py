@@ -27,16 +27,32 @@ def _initiation(spec: ReportSpec = DAILY_KPI):
     return F.coalesce(matches_types(F.col("event_type"), spec.event_types), F.lit(False))
 
 
+def row_fingerprints(columns) -> tuple[F.Column, F.Column]:
+    """Two independent hashes of a whole row (64 and 32 bits) that tell NULL from any value.
+
+    Each column is hashed with its NULL flag, so NULLs in different columns never cancel out.
+    Two different rows of one event share both only with probability about 2^-96.
+    """
+    parts = [F.struct(F.col(c).isNull(), F.col(c)) for c in columns]
+    return F.xxhash64(*parts), F.hash(*parts)
+
+
 def duplicate_event_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events delivered more than once: copies, distinct ingest times, whether all copies are equal."""
+    """Events delivered more than once: copies, distinct ingest times, whether all copies are equal.
+
+    Copies are compared by row fingerprints, so the aggregation keeps fixed-width buffers
+    (hash aggregation, combined on the map side) instead of carrying whole rows through the
+    shuffle.
+    """
     events = read_named(spark, tables_dir, "payment_events")
-    whole = F.struct(*PAYMENT_EVENTS.fieldNames())
+    wide, narrow = row_fingerprints(PAYMENT_EVENTS.fieldNames())
+    rows = events.select("event_id", "ingested_at", wide.alias("fp64"), narrow.alias("fp32"))
     return (
-        events.groupBy("event_id")
+        rows.groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("ingested_at").alias("distinct_ingest_times"),
-            F.min(whole).eqNullSafe(F.max(whole)).alias("exact_copies"),
+            ((F.min("fp64") == F.max("fp64")) & (F.min("fp32") == F.max("fp32"))).alias("exact_copies"),
             F.min("ingested_at").alias("first_ingested"),
             F.max("ingested_at").alias("last_ingested"),
         )
@@ -304,28 +320,38 @@ def row_reasons() -> list[tuple[str, F.Column]]:
     ]
 
 
-def quality_counts(events: DataFrame, spec: ReportSpec = DAILY_KPI) -> DataFrame:
-    """Per event id: its rows, its initiation rows, and its rows meeting each row reason."""
+def reason_totals(events: DataFrame, spec: ReportSpec = DAILY_KPI, group=None) -> DataFrame:
+    """Rows and payment-version rows meeting each row-local reason (one row per group).
+
+    Without `group` this is a global aggregate: partial sums per task, no shuffle of rows.
+    """
     init = _initiation(spec)
-    aggs = [F.count(F.lit(1)).alias("n"), F.count_if(init).alias("n_init")]
+    aggs = []
     for name, cond in row_reasons():
         cond = F.coalesce(cond, F.lit(False))
         aggs += [F.count_if(cond).alias(f"{name}__rows"), F.count_if(cond & init).alias(f"{name}__init")]
-    return events.groupBy("event_id").agg(*aggs)
+    return events.groupBy(*(group or [])).agg(*aggs)
 
 
-def quality_profile_from_counts(per_event: DataFrame) -> DataFrame:
-    """Fold per-event counts into one row per reason; repeats are rows beyond an event's first."""
-    aggs = []
-    for name, _ in row_reasons():
-        aggs += [F.sum(f"{name}__rows").alias(f"{name}__rows"), F.sum(f"{name}__init").alias(f"{name}__init")]
-    aggs += [
-        F.sum(F.col("n") - 1).alias("repeated_event_id__rows"),
-        F.sum(F.greatest(F.col("n_init") - 1, F.lit(0))).alias("repeated_event_id__init"),
-    ]
-    totals = per_event.agg(*aggs)
-    pairs = ", ".join(f"'{name}', {name}__rows, {name}__init" for name in QUALITY_REASONS)
-    return totals.selectExpr(f"stack({len(QUALITY_REASONS)}, {pairs}) AS (reason, rows, initiation_rows)").select(
+def event_copies(events: DataFrame, spec: ReportSpec = DAILY_KPI) -> DataFrame:
+    """Per event id: its rows and its payment-version rows."""
+    return events.groupBy("event_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(_initiation(spec)).alias("n_init"))
+
+
+def quality_profile(totals: DataFrame, per_event: DataFrame) -> DataFrame:
+    """One row per reason from the row-local totals and the per-event copy counts.
+
+    Repeats are rows beyond an event's first (and payment-version rows beyond its first).
+    """
+    names = [name for name, _ in row_reasons()]
+    pairs = ", ".join(f"'{name}', {name}__rows, {name}__init" for name in names)
+    local = totals.selectExpr(f"stack({len(names)}, {pairs}) AS (reason, rows, initiation_rows)")
+    repeats = per_event.agg(
+        F.lit("repeated_event_id").alias("reason"),
+        F.sum(F.col("n") - 1).alias("rows"),
+        F.sum(F.greatest(F.col("n_init") - 1, F.lit(0))).alias("initiation_rows"),
+    )
+    return local.unionByName(repeats).select(
         "reason",
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.col("initiation_rows"), F.lit(0)).cast("long").alias("initiation_rows"),
@@ -334,4 +360,5 @@ def quality_profile_from_counts(per_event: DataFrame) -> DataFrame:
 
 def event_quality_profile(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
     """Event rows the refresh drops or treats specially, per reason (a row counts under each it meets)."""
-    return quality_profile_from_counts(quality_counts(read_named(spark, tables_dir, "payment_events"), spec))
+    events = read_named(spark, tables_dir, "payment_events")
+    return quality_profile(reason_totals(events, spec), event_copies(events, spec))

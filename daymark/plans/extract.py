@@ -9,6 +9,7 @@ whole lookback is re-read, late events restate days already reported.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,9 @@ from daymark.operators.versions import latest_per_key
 from daymark.plans.window import RefreshWindow
 from daymark.schemas import ALERT_DIMENSIONS, DIMENSIONS
 
+# Partition column of event tables laid out by ingestion day.
+INGEST_DATE = "ingest_date"
+
 VERSION_COLUMNS = ("event_id", "occurred_at", "received_at_ms", "office_id", "amount_usd") + DIMENSIONS
 
 
@@ -29,7 +33,16 @@ def window_versions(
     event_types: Iterable[str],
     receipt_upper_bound: bool = True,
 ) -> DataFrame:
-    """Event rows of the listed types ingested and received inside the window, before ranking."""
+    """Event rows of the listed types ingested and received inside the window, before ranking.
+
+    When the events carry an `ingest_date` partition column (the UTC day of ingested_at),
+    a predicate on it prunes whole partitions outside the window.
+    """
+    if INGEST_DATE in events.columns:
+        last_day = (window.end - dt.timedelta(microseconds=1)).date()
+        events = events.where(
+            (F.col(INGEST_DATE) >= F.lit(window.start.date())) & (F.col(INGEST_DATE) <= F.lit(last_day))
+        )
     typed = filter_event_types(events, event_types)
     ingested = filter_ingest_window(typed, window.start, window.end)
     return filter_received_window(ingested, window.start, window.end if receipt_upper_bound else None)

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from daymark.functions.clocks import ts_lit
+from daymark.functions.clocks import ts_lit, utc_date
 from daymark.operators.aggregate import kpi_aggregate
 from daymark.operators.enrich import BROADCAST_ROW_LIMIT, attach_side_measures, enrich_left, loss_measures
 from daymark.operators.filters import filter_event_types
-from daymark.session import ensure_checkpoint_dir
 from daymark.plans.config import ReportSpec
-from daymark.plans.extract import restate_window
+from daymark.plans.extract import INGEST_DATE, restate_window
 from daymark.plans.window import RefreshWindow
-from daymark.schemas import DIMENSIONS, MART_COLUMNS
+from daymark.schemas import DIMENSIONS, KPI_MART, MART_COLUMNS
+from daymark.session import ensure_checkpoint_dir, scratch_dir
 from daymark.sources.tables import EventSources
 
 
@@ -25,15 +26,29 @@ def enriched_payments(sources: EventSources, window: RefreshWindow, spec: Report
     return enrich_left(with_losses, sources.lookup, fits_broadcast=sources.lookup_fits_broadcast)
 
 
-def prepare_sources(sources: EventSources, spec: ReportSpec) -> EventSources:
+def prepare_sources(sources: EventSources, spec: ReportSpec, folder: str | None = None) -> EventSources:
     """Settle, once for a series of runs of `spec`, what every run would otherwise recompute.
 
-    The events are narrowed to the report's types and checkpointed (reliably, in the
-    session's checkpoint folder), the per-payment loss measures are computed and
+    The events are narrowed to the report's types and written as a Parquet table
+    partitioned by ingestion day under `folder` (by default a fresh folder under the
+    session's checkpoint root), so each run reads only the days of its window and its time
+    filters still reach the scan. The per-payment loss measures are computed once and
     checkpointed, and the lookup's broadcast size check is made once.
     """
-    ensure_checkpoint_dir(sources.events.sparkSession)
-    events = filter_event_types(sources.events, spec.event_types).checkpoint(eager=True)
+    spark = sources.events.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = folder or scratch_dir(spark, "prepared-events")
+    narrowed = filter_event_types(sources.events, spec.event_types).withColumn(
+        INGEST_DATE, utc_date(F.col("ingested_at"))
+    )
+    (
+        narrowed.repartitionByRange(INGEST_DATE, "ingested_at")
+        .write.mode("errorifexists")
+        .partitionBy(INGEST_DATE)
+        .parquet(f"{folder}/events")
+    )
+    schema = T.StructType(list(sources.events.schema.fields) + [T.StructField(INGEST_DATE, T.DateType())])
+    events = spark.read.schema(schema).parquet(f"{folder}/events")
     measures = loss_measures(sources.loss_cases, spec.loss_types).checkpoint(eager=True)
     fits = sources.lookup.where(F.col("lookup_key").isNotNull()).count() <= BROADCAST_ROW_LIMIT
     return EventSources(events, sources.lookup, sources.loss_cases, measures=measures, lookup_fits_broadcast=fits)
@@ -57,8 +72,6 @@ def report_rows(sources: EventSources, window: RefreshWindow, spec: ReportSpec)
 
 def align_to_mart(rows: DataFrame) -> DataFrame:
     """Bind rows to the mart by column name; mart columns the rows lack become NULL."""
-    from daymark.schemas import KPI_MART
-
     present = set(rows.columns)
     return rows.select(
         *[

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from daymark.functions.lags import MICROS_PER_DAY, ingest_lag_micros
 from daymark.functions.text import matches_types
 from daymark.operators.versions import _version_order
-from daymark.plans.audits import quality_counts, quality_profile_from_counts
+from daymark.plans.audits import event_copies, quality_profile, reason_totals
 from daymark.plans.config import DAILY_KPI, ReportSpec
 from daymark.schemas import PAYMENT_EVENTS
 from daymark.session import scratch_dir
@@ -58,9 +58,16 @@ def streaming_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_event_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-reason counts of problem event rows, maintained as the stream arrives."""
-    per_event = _run(spark, quality_counts(event_stream(spark, tables_dir)), "stream-quality", ["event_id"])
-    return quality_profile_from_counts(per_event)
+    """Per-reason counts of problem event rows, maintained as the stream arrives.
+
+    Two queries share the source: one keeps the row-local reason totals (a single-key
+    aggregation with tiny state), the other the copy count per event id, which is what
+    detecting repeats however far apart they arrive needs.
+    """
+    totals = reason_totals(event_stream(spark, tables_dir), group=[F.lit("all").alias("scope")])
+    totals_state = _run(spark, totals, "stream-quality-totals", ["scope"]).drop("scope")
+    copies = _run(spark, event_copies(event_stream(spark, tables_dir)), "stream-quality-copies", ["event_id"])
+    return quality_profile(totals_state, copies)
 
 
 def late_arrivals_per_hour(events: DataFrame, spec: ReportSpec = DAILY_KPI) -> DataFrame:
