@@ -28,7 +28,8 @@ ORDER_TIME = "occurred_at"
 ORDER_TIEBREAK = "event_id"
 
 
-def _version_order() -> list:
+def version_order() -> list:
+    """Leading fields of a struct whose maximum is the newest version (NULL times lose)."""
     return [
         F.col(ORDER_TIME).isNotNull().alias("_has_time"),
         F.col(ORDER_TIME).alias("_time"),
@@ -49,7 +50,7 @@ def latest_per_key(
     `versions_column`, also count the key's rows, repeated copies included.
     """
     payload = [c for c in columns if c not in (key,)]
-    newest = F.max(F.struct(*_version_order(), *[F.col(c) for c in payload])).alias("_newest")
+    newest = F.max(F.struct(*version_order(), *[F.col(c) for c in payload])).alias("_newest")
     aggs = [newest]
     if versions_column:
         aggs.append(F.count(F.lit(1)).alias(versions_column))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from daymark.functions.clocks import instant, millis_to_instant, utc_date
 from daymark.operators.enrich import enrich_left
 from daymark.operators.filters import filter_event_types
-from daymark.operators.versions import _version_order
+from daymark.operators.versions import version_order
 from daymark.plans.config import DAILY_KPI, HISTORY_START, ReportSpec
 from daymark.plans.extract import restate_window
 from daymark.plans.reconcile import daily_totals, full_rebuild
@@ -83,7 +83,7 @@ def replayed_days(
     ingested_day = utc_date(F.col("ingested_at"))
     lo = F.greatest(F.greatest(received_day, ingested_day) - F.lit(lookback), F.lit(first_end))
     hi = F.least(F.least(received_day, ingested_day), F.lit(slide_end - d(days=1)))
-    newest = F.struct(*_version_order(), F.col("received_at_ms"), *[F.col(c) for c in columns])
+    newest = F.struct(*version_order(), F.col("received_at_ms"), *[F.col(c) for c in columns])
     expanded = (
         versions.select("lifecycle_id", newest.alias("v"), lo.alias("lo"), hi.alias("hi"))
         .where(F.col("lo") <= F.col("hi"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.lags import MICROS_PER_DAY, ingest_lag_micros
 from daymark.functions.text import matches_types
-from daymark.operators.versions import _version_order
+from daymark.operators.versions import version_order
 from daymark.plans.audits import event_copies, quality_profile, reason_totals
 from daymark.plans.config import DAILY_KPI, ReportSpec
 from daymark.schemas import PAYMENT_EVENTS
@@ -26,7 +26,7 @@ STATE_COLUMNS = ("event_id", "occurred_at", "office_id", "amount_usd", "outcome_
 def latest_payment_state(events: DataFrame, spec: ReportSpec = DAILY_KPI) -> DataFrame:
     """Streaming aggregation: newest version per payment and its version count."""
     versions = events.where(matches_types(F.col("event_type"), spec.event_types))
-    newest = F.max(F.struct(*_version_order(), *[F.col(c) for c in STATE_COLUMNS])).alias("_newest")
+    newest = F.max(F.struct(*version_order(), *[F.col(c) for c in STATE_COLUMNS])).alias("_newest")
     state = versions.groupBy("lifecycle_id").agg(newest, F.count(F.lit(1)).alias("versions"))
     return state.select("lifecycle_id", *[F.col(f"_newest.{c}").alias(c) for c in STATE_COLUMNS], "versions")
 
@@ -104,7 +104,7 @@ def timely_versions(events: DataFrame, spec: ReportSpec = DAILY_KPI, max_wait_da
 
 def newest_timely_version(events: DataFrame, spec: ReportSpec = DAILY_KPI, max_wait_days: int = MAX_WAIT_DAYS) -> DataFrame:
     """Streaming aggregation: newest timely version per payment, carrying what the KPI needs."""
-    newest = F.max(F.struct(*_version_order(), *[F.col(c) for c in KPI_STATE_COLUMNS])).alias("_newest")
+    newest = F.max(F.struct(*version_order(), *[F.col(c) for c in KPI_STATE_COLUMNS])).alias("_newest")
     state = timely_versions(events, spec, max_wait_days).groupBy("lifecycle_id").agg(newest)
     return state.select("lifecycle_id", *[F.col(f"_newest.{c}").alias(c) for c in KPI_STATE_COLUMNS])
 
