@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -83,9 +83,26 @@ def train_and_score(features: DataFrame, cutoff: dt.datetime = TRAIN_BEFORE) ->
     train = features.where(F.coalesce(before, F.lit(False)))
     rate = train.agg(F.avg("label").alias("r")).collect()[0]["r"] or 0.5
     weight = F.when(F.col("label") == 1.0, F.lit(0.5 / max(rate, 1e-9))).otherwise(F.lit(0.5 / max(1 - rate, 1e-9)))
-    model = propensity_pipeline().fit(train.withColumn("weight", weight))
-    scored = model.transform(features.where(~F.coalesce(before, F.lit(False))).withColumn("weight", F.lit(1.0)))
-    return scored.select("lifecycle_id", vector_to_array("probability")[1].alias("loss_score"))
+    fitted = propensity_pipeline().fit(train.withColumn("weight", weight))
+    encode = PipelineModel(stages=fitted.stages[:-1])
+    regression = fitted.stages[-1]
+    encoded = encode.transform(features.where(~F.coalesce(before, F.lit(False))))
+    return encoded.select("lifecycle_id", logistic_score(regression).alias("loss_score"))
+
+
+def logistic_score(regression) -> F.Column:
+    """The fitted model's probability of a loss, as a built-in expression over `features`.
+
+    Scoring from the coefficients keeps the work in the JVM expression engine and does not
+    ship the fitted model object to the executors.
+    """
+    weights = F.array(*[F.lit(float(w)) for w in regression.coefficients.toArray()])
+    margin = F.aggregate(
+        F.zip_with(vector_to_array(F.col("features")), weights, lambda x, w: x * w),
+        F.lit(float(regression.intercept)),
+        lambda total, term: total + term,
+    )
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
 def loss_propensity_model(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:

@@ -54,3 +54,10 @@ def test_lookback_search_stops_at_the_first_matching_lookback(spark, sf001):
         assert chosen[0]["match_share"] >= MATCH_SHARE
     assert all(r["match_share"] < MATCH_SHARE for r in rows if not r["chosen"])
     assert all(r["matching_days"] <= r["report_days"] for r in rows)
+
+
+def test_model_scores_after_a_counted_write_in_the_same_session(spark, sf001):
+    from daymark.plans.runs import insert_select
+
+    insert_select(spark, sf001).count()  # counts its write with an Observation
+    assert loss_propensity_model(spark, sf001).count() > 0
