@@ -5,9 +5,13 @@ from daymark.plans.steps_sql import CURRENT_PAYMENT_STATE_SQL
 
 STREAMING_LATEST_PAYMENT_STATE_SQL = CURRENT_PAYMENT_STATE_SQL
 
+# Copies with the same ingest time are interchangeable; the job keeps the smallest row in
+# schema order (NULL first), stated here so the comparison is exact.
 STREAMING_EVENT_DEDUP_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS rn FROM payment_events
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at,
+                               lifecycle_id ASC NULLS FIRST, event_type ASC NULLS FIRST, occurred_at ASC NULLS FIRST, received_at_ms ASC NULLS FIRST, office_id ASC NULLS FIRST, amount_usd ASC NULLS FIRST, entity ASC NULLS FIRST, portfolio ASC NULLS FIRST, channel ASC NULLS FIRST, class ASC NULLS FIRST, channel_type ASC NULLS FIRST, payment_source ASC NULLS FIRST, country_code ASC NULLS FIRST, customer_type ASC NULLS FIRST, new_beneficiary_flag ASC NULLS FIRST, receiver_transaction_currency ASC NULLS FIRST, sender_transaction_currency ASC NULLS FIRST, transaction_type ASC NULLS FIRST, result_type ASC NULLS FIRST, alert_indicator ASC NULLS FIRST, final_portfolio ASC NULLS FIRST, outcome_decision ASC NULLS FIRST, decision_status ASC NULLS FIRST, final_decision ASC NULLS FIRST, fraud_indicator ASC NULLS FIRST, fraud_type ASC NULLS FIRST, alert_status ASC NULLS FIRST, remittance_info ASC NULLS FIRST) AS rn
+  FROM payment_events
 ) WHERE rn = 1"""
 
 STREAMING_EVENT_QUALITY_PROFILE_SQL = EVENT_QUALITY_PROFILE_SQL
