@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.functions.clocks import utc_date
+from daymark.functions.clocks import ts_lit, utc_date
 from daymark.plans.config import DAILY_KPI, HISTORY_START, ReportSpec
 from daymark.plans.report import report_rows
 from daymark.plans.steps import scheduled_window
@@ -51,3 +51,32 @@ def incremental_vs_full_reconciliation(spark: SparkSession, tables_dir: str, spe
         "rebuilt_amount",
         ((mart_n == rebuilt_n) & F.col("mart_amount").eqNullSafe(F.col("rebuilt_amount"))).alias("matches"),
     )
+
+
+def restatement_impact(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
+    """Per report day from the scheduled window's start: payments and amount readers see now
+    against what the scheduled run would write, before running it (nothing is written).
+
+    Days the run would empty and days it would add both appear; `changed` marks the days
+    whose payments or amount the run restates.
+    """
+    from daymark.plans.report import report_rows
+
+    window = scheduled_window(spark, tables_dir, spec)
+    mart = read_named(spark, tables_dir, "kpi_mart").where(F.col("report_name") == spec.report_name)
+    shown = visible_rows(mart, read_named(spark, tables_dir, "report_runs")).where(
+        F.col("create_timestamp") >= ts_lit(window.start)
+    )
+    fresh = report_rows(EventSources.from_dir(spark, tables_dir), window, spec)
+    joined = daily_totals(shown, "visible").join(daily_totals(fresh, "restated"), "report_date", "full")
+    before = F.coalesce(F.col("visible_payments"), F.lit(0)).cast("long")
+    after = F.coalesce(F.col("restated_payments"), F.lit(0)).cast("long")
+    return joined.select(
+        "report_date",
+        before.alias("visible_payments"),
+        after.alias("restated_payments"),
+        (after - before).alias("payment_change"),
+        "visible_amount",
+        "restated_amount",
+        (~((before == after) & F.col("visible_amount").eqNullSafe(F.col("restated_amount")))).alias("changed"),
+    )

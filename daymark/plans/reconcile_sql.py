@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the full rebuild and the reconciliation in `reconcile.py`."""
 
 from daymark.plans.history_sql import VISIBLE_CTE
+from daymark.plans.runs_sql import DAILY_KPI_REFRESH_SQL
 from daymark.plans.steps_sql import DIMENSION_LIST, LOSSES_CTE, VERSION_TIEBREAK, latest_cte
 
 _HISTORY_LATEST = latest_cte(VERSION_TIEBREAK).replace(
@@ -45,3 +46,25 @@ SELECT coalesce(m.report_date, r.report_date) AS report_date,
        m.a AS mart_amount, r.a AS rebuilt_amount,
        coalesce(m.p, 0) = coalesce(r.p, 0) AND m.a IS NOT DISTINCT FROM r.a AS matches
 FROM m FULL JOIN r ON m.report_date = r.report_date"""
+
+RESTATEMENT_IMPACT_SQL = "WITH " + VISIBLE_CTE + """,
+win AS (
+  SELECT timezone('UTC', CAST(CAST(timezone('UTC', max(end_time)) AS DATE) - 120 AS TIMESTAMP)) AS ws
+  FROM report_runs WHERE report_name = 'daily_kpi_report' AND status = 'Done'
+),
+v AS (
+  SELECT CAST(timezone('UTC', create_timestamp) AS DATE) AS report_date, sum(count_of_payments) AS p,
+         CAST(sum(transaction_amount_usd) AS DECIMAL(28,2)) AS a
+  FROM visible, win WHERE report_name = 'daily_kpi_report' AND create_timestamp >= win.ws GROUP BY 1
+),
+r AS (
+  SELECT CAST(timezone('UTC', create_timestamp) AS DATE) AS report_date, sum(count_of_payments) AS p,
+         CAST(sum(transaction_amount_usd) AS DECIMAL(28,2)) AS a
+  FROM (""" + DAILY_KPI_REFRESH_SQL + """) GROUP BY 1
+)
+SELECT coalesce(v.report_date, r.report_date) AS report_date,
+       CAST(coalesce(v.p, 0) AS BIGINT) AS visible_payments, CAST(coalesce(r.p, 0) AS BIGINT) AS restated_payments,
+       CAST(coalesce(r.p, 0) - coalesce(v.p, 0) AS BIGINT) AS payment_change,
+       v.a AS visible_amount, r.a AS restated_amount,
+       NOT (coalesce(v.p, 0) = coalesce(r.p, 0) AND v.a IS NOT DISTINCT FROM r.a) AS changed
+FROM v FULL JOIN r ON v.report_date = r.report_date"""
