@@ -21,10 +21,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
-def test_run_matches_reference_sql(spark, sf001, name, job, query):
-    df = job(spark, sf001)
-    assert_same_rows(df.drop("run_id"), duckdb_over(sf001), query)
+def test_run_matches_reference_sql(spark, request, dataset, name, job, query):
+    tables = request.getfixturevalue(dataset)
+    df = job(spark, tables)
+    assert_same_rows(df.drop("run_id"), duckdb_over(tables), query)
 
 
 def test_single_runs_write_one_fresh_run_id(spark, sf001):

@@ -203,3 +203,15 @@ def test_compaction_keeps_exactly_the_visible_rows(spark, tables):
     assert sorted(map(tuple, compacted.visible_rows().collect()), key=repr) == before
     reopened = MartStore.open(spark, store.root)
     assert reopened.generation.generation == 1
+
+
+def test_all_digit_run_ids_stay_text(spark, tables):
+    store = new_store(spark, tables)
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "true")
+    try:
+        rows = store.stored_rows("kpi").limit(2).drop("run_id").withColumn("run_id", F.lit("0012345"))
+        assert store.write_run(rows, "kpi", "0012345") == 2
+        ids = {r[0] for r in store.stored_rows("kpi").select("run_id").distinct().collect()}
+        assert "0012345" in ids
+    finally:
+        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
