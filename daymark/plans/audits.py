@@ -47,12 +47,21 @@ def duplicate_event_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = read_named(spark, tables_dir, "payment_events")
     wide, narrow = row_fingerprints(PAYMENT_EVENTS.fieldNames())
     rows = events.select("event_id", "ingested_at", wide.alias("fp64"), narrow.alias("fp32"))
+    # Distinct ingest times in two steps: the (event, time) grouping spreads one event's copies
+    # over tasks, and the per-event step then only adds up partial counts.
+    per_time = rows.groupBy("event_id", "ingested_at").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("fp64").alias("lo64"),
+        F.max("fp64").alias("hi64"),
+        F.min("fp32").alias("lo32"),
+        F.max("fp32").alias("hi32"),
+    )
     return (
-        rows.groupBy("event_id")
+        per_time.groupBy("event_id")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("ingested_at").alias("distinct_ingest_times"),
-            ((F.min("fp64") == F.max("fp64")) & (F.min("fp32") == F.max("fp32"))).alias("exact_copies"),
+            F.sum("n").alias("copies"),
+            F.count(F.lit(1)).alias("distinct_ingest_times"),
+            ((F.min("lo64") == F.max("hi64")) & (F.min("lo32") == F.max("hi32"))).alias("exact_copies"),
             F.min("ingested_at").alias("first_ingested"),
             F.max("ingested_at").alias("last_ingested"),
         )
@@ -74,10 +83,12 @@ def event_type_spelling_profile(spark: SparkSession, tables_dir: str, spec: Repo
 def lookup_fanout_audit(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
     """Offices with several lookup rows, and how many extra rows they add to the window's payments."""
     lookup = read_named(spark, tables_dir, "office_channels")
+    per_channel = (
+        lookup.where(F.col("lookup_key").isNotNull()).groupBy("lookup_key", "channel").agg(F.count(F.lit(1)).alias("n"))
+    )
     multi = (
-        lookup.where(F.col("lookup_key").isNotNull())
-        .groupBy("lookup_key")
-        .agg(F.count(F.lit(1)).alias("lookup_rows"), F.count_distinct("channel").alias("distinct_channels"))
+        per_channel.groupBy("lookup_key")
+        .agg(F.sum("n").alias("lookup_rows"), F.count("channel").alias("distinct_channels"))
         .where(F.col("lookup_rows") > 1)
     )
     window = scheduled_window(spark, tables_dir, spec)
@@ -244,10 +255,14 @@ def dropped_before_window(spark: SparkSession, tables_dir: str, spec: ReportSpec
         & (F.col("ingested_at") < ts_lit(window.end))
         & (F.col("received_at_ms").isNull() | (F.col("received_at_ms") < start_ms))
     )
-    return rows.groupBy(utc_date(millis_to_instant(F.col("received_at_ms"))).alias("received_date")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("lifecycle_id").alias("payments"),
-        money_sum("amount_usd").alias("amount"),
+    # Two steps, so a hot receipt day (or the NULL one) spreads its payments over tasks.
+    per_payment = rows.groupBy(
+        utc_date(millis_to_instant(F.col("received_at_ms"))).alias("received_date"), "lifecycle_id"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("amount_usd").alias("amount"))
+    return per_payment.groupBy("received_date").agg(
+        F.sum("n").alias("rows"),
+        F.count("lifecycle_id").alias("payments"),
+        money_sum("amount").alias("amount"),
     )
 
 

@@ -41,8 +41,11 @@ def payment_features(events: DataFrame, spec: ReportSpec = DAILY_KPI) -> DataFra
     )
     history = versions.groupBy("lifecycle_id").agg(
         F.count(F.lit(1)).alias("versions"),
-        (F.count_distinct("amount_usd") > 1).cast("double").alias("amount_changed"),
-        (F.count_distinct("outcome_decision") > 1).cast("double").alias("decision_changed"),
+        # Two distinct non-NULL values exist exactly when the minimum differs from the maximum.
+        F.coalesce(F.min("amount_usd") != F.max("amount_usd"), F.lit(False)).cast("double").alias("amount_changed"),
+        F.coalesce(F.min("outcome_decision") != F.max("outcome_decision"), F.lit(False))
+        .cast("double")
+        .alias("decision_changed"),
     )
     amount = F.col("amount_usd").cast("double")
     return newest.join(history, "lifecycle_id").select(
