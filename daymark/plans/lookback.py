@@ -35,7 +35,7 @@ from daymark.plans.window import RefreshWindow
 from daymark.schemas import MONEY_SUM
 from daymark.sources.tables import EventSources
 
-SEARCH_CANDIDATES = (1, 7, 14, 30, 60, 90, 120, 150, 180)
+SEARCH_CANDIDATES = (1, 7, 14, 30, 60, 90, 120, 150, 180, 270, 365)
 # "Nearly every report day": the share of days whose payments and amount must match.
 MATCH_SHARE = 0.98
 
