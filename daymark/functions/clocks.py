@@ -73,3 +73,17 @@ def day_of(value: dt.datetime | dt.date | str) -> dt.date:
 def midnight(value: dt.datetime | dt.date | str) -> dt.datetime:
     """00:00 UTC of the day an instant falls on."""
     return instant(day_of(value))
+
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """Start of the UTC hour a timestamp falls in."""
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(MICROS_PER_HOUR)))
+
+
+def week_start(day: Column) -> Column:
+    """The Monday on or before a date (dates carry no zone)."""
+    return F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7))

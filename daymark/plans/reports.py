@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daymark.functions.clocks import week_start
 from daymark.operators.aggregate import money_sum
 from daymark.operators.enrich import attach_side_measures, enrich_left, loss_measures
 from daymark.plans.config import DAILY_KPI, HISTORY_START, ReportSpec
@@ -126,7 +127,7 @@ def weekly_loss_rollup(spark: SparkSession, tables_dir: str, spec: ReportSpec =
     """Weekly payments and manual-authorisation losses over the whole history (weeks start Monday)."""
     window = RefreshWindow(spec.report_name, None, HISTORY_START, scheduled_window(spark, tables_dir, spec).end)
     rows = _with_losses(EventSources.from_dir(spark, tables_dir), window, spec, ("amount_usd",))
-    return rows.groupBy(F.date_trunc("week", "report_date").cast("date").alias("week_start")).agg(
+    return rows.groupBy(week_start(F.col("report_date")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("payments"),
         money_sum("amount_usd").alias("amount"),
         F.coalesce(F.sum("loss_count"), F.lit(0)).cast("long").alias("loss_count"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.functions.clocks import utc_hour_start
 from daymark.functions.lags import MICROS_PER_DAY, ingest_lag_micros
 from daymark.functions.text import matches_types
 from daymark.operators.versions import version_order
@@ -74,7 +75,7 @@ def late_arrivals_per_hour(events: DataFrame, spec: ReportSpec = DAILY_KPI) -> D
     """Streaming aggregation: per ingestion hour, rows, late rows and late payment versions."""
     late = F.coalesce(ingest_lag_micros(F.col("ingested_at"), F.col("received_at_ms")) >= F.lit(MICROS_PER_DAY), F.lit(False))
     init = F.coalesce(matches_types(F.col("event_type"), spec.event_types), F.lit(False))
-    return events.groupBy(F.date_trunc("hour", "ingested_at").alias("ingest_hour")).agg(
+    return events.groupBy(utc_hour_start(F.col("ingested_at")).alias("ingest_hour")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(late).alias("late_rows"),
         F.count_if(late & init).alias("initiation_late_rows"),
