@@ -18,7 +18,7 @@ STREAMING_EVENT_QUALITY_PROFILE_SQL = EVENT_QUALITY_PROFILE_SQL
 
 STREAMING_LATE_ARRIVAL_MONITOR_SQL = """
 WITH x AS (
-  SELECT date_trunc('hour', ingested_at) AS ingest_hour,
+  SELECT date_trunc('hour', timezone('UTC', ingested_at)) AT TIME ZONE 'UTC' AS ingest_hour,
          coalesce(epoch_us(ingested_at) - received_at_ms * 1000 >= 86400000000, false) AS late,
          coalesce(lower(event_type) = 'transfer_initiation', false) AS init
   FROM payment_events
