@@ -18,9 +18,10 @@ Limits: one writer per report at a time, and no refresh while a compaction runs.
 
 Layout under the store root:
 
-    generations/g<nnnnnn>/   one row per generation: its mart folder and adopted tables
+    generations/g<nnnnnn>/   one row per generation: its mart and log folders and base tables
     mart-<n>/report_name=<r>/run_id=<id>/   rows written by runs (generation n)
-    run_log/<run_id>/        one log row per committed run
+    run_log-<n>/<run_id>/    one log row per run committed in generation n
+    log-<n>/                 the whole log as of compaction n, as one table
 
 An existing mart table and run log can be adopted read-only as the store's base.
 """
@@ -49,6 +50,7 @@ GENERATIONS = T.StructType(
     [
         T.StructField("generation", T.LongType(), False),
         T.StructField("mart_dir", T.StringType(), False),
+        T.StructField("log_dir", T.StringType(), False),
         T.StructField("base_mart", T.ArrayType(T.StringType()), False),
         T.StructField("base_log", T.ArrayType(T.StringType()), False),
         T.StructField("created_at", T.TimestampType(), True),
@@ -74,8 +76,11 @@ def new_run_id() -> str:
 
 @dataclass(frozen=True)
 class Generation:
+    """Where a generation's runs write, and which read-only tables it reads besides."""
+
     generation: int
     mart_dir: str
+    log_dir: str
     base_mart: tuple[str, ...]
     base_log: tuple[str, ...]
 
@@ -146,12 +151,9 @@ class MartStore:
     ) -> "MartStore":
         """Start a store at an unused `root`, optionally over an existing mart and log."""
         root = root.rstrip("/")
-        gen = Generation(0, f"{root}/mart-0", tuple(base_mart), tuple(base_log))
+        gen = Generation(0, f"{root}/mart-0", f"{root}/run_log-0", tuple(base_mart), tuple(base_log))
         store = cls(spark, root, gen)
-        store._write_placeholder_run(gen.mart_dir)
-        spark.createDataFrame([], REPORT_RUNS).coalesce(1).write.mode("errorifexists").parquet(
-            f"{root}/run_log/{PLACEHOLDER}"
-        )
+        store._write_placeholders(gen)
         store._append_generation(gen)
         return store
 
@@ -170,15 +172,29 @@ class MartStore:
         if not rows:
             raise FileNotFoundError(f"no store at {root}")
         r = rows[0]
-        return cls(spark, root, Generation(r["generation"], r["mart_dir"], tuple(r["base_mart"]), tuple(r["base_log"])))
+        gen = Generation(r["generation"], r["mart_dir"], r["log_dir"], tuple(r["base_mart"]), tuple(r["base_log"]))
+        return cls(spark, root, gen)
 
-    def _write_placeholder_run(self, mart_dir: str) -> None:
+    def _write_placeholders(self, gen: Generation) -> None:
+        """Empty files, so a generation's folders can be read before any run writes to them."""
         empty = self.spark.createDataFrame([], KPI_MART).select(*MART_DATA_COLUMNS)
-        path = f"{mart_dir}/report_name={PLACEHOLDER}/run_id={PLACEHOLDER}"
+        path = f"{gen.mart_dir}/report_name={PLACEHOLDER}/run_id={PLACEHOLDER}"
         empty.coalesce(1).write.mode("errorifexists").parquet(path)
+        self.spark.createDataFrame([], REPORT_RUNS).coalesce(1).write.mode("errorifexists").parquet(
+            f"{gen.log_dir}/{PLACEHOLDER}"
+        )
 
     def _append_generation(self, gen: Generation) -> None:
-        row = [(gen.generation, gen.mart_dir, list(gen.base_mart), list(gen.base_log), dt.datetime.now(dt.timezone.utc))]
+        row = [
+            (
+                gen.generation,
+                gen.mart_dir,
+                gen.log_dir,
+                list(gen.base_mart),
+                list(gen.base_log),
+                dt.datetime.now(dt.timezone.utc),
+            )
+        ]
         self.spark.createDataFrame(row, GENERATIONS).coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/generations/g{gen.generation:06d}"
         )
@@ -200,7 +216,7 @@ class MartStore:
         own = (
             self.spark.read.schema(REPORT_RUNS)
             .option("recursiveFileLookup", "true")
-            .parquet(f"{self.root}/run_log")
+            .parquet(self.generation.log_dir)
             .select(*RUN_LOG_COLUMNS)
         )
         for path in self.generation.base_log:
@@ -248,19 +264,23 @@ class MartStore:
                 values[i] = instant(values[i])
         frame = self.spark.createDataFrame([tuple(values)], REPORT_RUNS)
         frame.coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.root}/run_log/{escape_partition_value(entry['run_id'])}"
+            f"{self.generation.log_dir}/{escape_partition_value(entry['run_id'])}"
         )
 
     # ---- maintenance ----------------------------------------------------------------
     def compact(self) -> "MartStore":
-        """Write the visible rows to a new generation folder and switch readers to it.
+        """Write the visible rows and the log to a new generation and switch readers to it.
 
-        Run ids stay, so the same log keeps describing the rows. Until the generation row
-        is appended, readers keep the old generation; no old file is modified or removed.
+        Run ids stay, so the same log keeps describing the rows; the log (one row per run) is
+        written as one table, and later runs commit to the new generation's log folder. Until
+        the generation row is appended, readers keep the old generation; no old file is
+        modified or removed.
         """
         nxt = self.generation.generation + 1
-        gen = Generation(nxt, f"{self.root}/mart-{nxt}", (), self.generation.base_log)
-        self._write_placeholder_run(gen.mart_dir)
+        log_table = f"{self.root}/log-{nxt}"
+        gen = Generation(nxt, f"{self.root}/mart-{nxt}", f"{self.root}/run_log-{nxt}", (), (log_table,))
+        self._write_placeholders(gen)
+        self.log().repartition(1).write.mode("errorifexists").parquet(log_table)
         visible = self.visible_rows()
         (
             visible.repartitionByRange("report_name", "run_id", "create_timestamp")

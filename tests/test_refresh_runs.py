@@ -215,3 +215,23 @@ def test_all_digit_run_ids_stay_text(spark, tables):
         assert "0012345" in ids
     finally:
         spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+
+
+def test_refresh_after_compaction_matches_refresh_without(spark, tables):
+    sources = EventSources.from_dir(spark, tables)
+    later = dt.datetime(2024, 6, 3, 0, 5, tzinfo=UTC)
+    plain = new_store(spark, tables)
+    refresh_report(plain, sources, SPEC, AS_OF)
+    compacted = new_store(spark, tables)
+    refresh_report(compacted, sources, SPEC, AS_OF)
+    log_before = sorted(map(repr, compacted.log().collect()))
+    compacted = compacted.compact()
+    assert sorted(map(repr, compacted.log().collect())) == log_before
+    refresh_report(plain, sources, SPEC, later)
+    refresh_report(compacted, sources, SPEC, later)
+
+    def shown(store):
+        return sorted(map(repr, store.visible_rows().drop("run_id").collect()))
+
+    assert shown(plain) == shown(compacted)
+    assert MartStore.open(spark, compacted.root).log().count() == compacted.log().count() == 6
