@@ -7,6 +7,10 @@ deletes anything. The current state is the row of each key from its highest batc
 of a replayed batch are identical, so taking either is the same. Progress (source offsets
 and the aggregation's state store) lives in the checkpoint folder, so a restarted query
 resumes without losing or double-counting rows.
+
+So that reading the state does not scan every batch ever written, `snapshot_state` writes
+the state as of the latest batch to a snapshot folder; reads then combine the newest
+snapshot with the batches after it. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -61,16 +65,38 @@ def run_to_changelog(aggregated: DataFrame, root: str, available_now: bool = Tru
     return writer.start()
 
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(_with_batch(schema)).option("recursiveFileLookup", "true").parquet(path)
+
+
 def current_state(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """Latest row per key across the changelog (empty when no batch has run)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
-    changes = spark.read.schema(full).option("recursiveFileLookup", "true").parquet(f"{root}/changes")
+    """Latest row per key: the newest snapshot plus the batches written after it."""
+    snapshots = _read(spark, f"{root}/snapshots", schema)
+    upto = snapshots.agg(F.max(BATCH_COLUMN).alias("m")).collect()[0]["m"]
+    changes = _read(spark, f"{root}/changes", schema)
+    if upto is not None:
+        changes = snapshots.where(F.col(BATCH_COLUMN) == upto).unionByName(changes.where(F.col(BATCH_COLUMN) > upto))
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def snapshot_state(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> int | None:
+    """Write the current state as a snapshot tagged with the latest batch id; returns that id."""
+    upto = _read(spark, f"{root}/changes", schema).agg(F.max(BATCH_COLUMN).alias("m")).collect()[0]["m"]
+    if upto is None:
+        return None
+    state = current_state(spark, root, schema, keys).withColumn(BATCH_COLUMN, F.lit(upto).cast("long"))
+    state.write.mode("errorifexists").parquet(f"{root}/snapshots/upto={upto:012d}-{uuid.uuid4().hex[:8]}")
+    return upto
+
+
 def prepare_changelog(spark: SparkSession, root: str, schema: T.StructType) -> None:
-    """Create the changelog folder with an empty file, so it can be read before any batch."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
-    spark.createDataFrame([], full).coalesce(1).write.mode("errorifexists").parquet(f"{root}/changes/empty")
+    """Create the changelog and snapshot folders with empty files, so they read before any batch."""
+    empty = spark.createDataFrame([], _with_batch(schema)).coalesce(1)
+    empty.write.mode("errorifexists").parquet(f"{root}/changes/empty")
+    empty.write.mode("errorifexists").parquet(f"{root}/snapshots/empty")
