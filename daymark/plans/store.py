@@ -33,6 +33,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,9 +44,6 @@ from daymark.schemas import KPI_MART, MART_COLUMNS, MART_DATA_COLUMNS, REPORT_RU
 from daymark.sources.tables import read_table
 
 DONE = "Done"
-# Partition folder value of the empty placeholder run every generation starts with.
-PLACEHOLDER = "__empty__"
-
 GENERATIONS = T.StructType(
     [
         T.StructField("generation", T.LongType(), False),
@@ -153,7 +151,6 @@ class MartStore:
         root = root.rstrip("/")
         gen = Generation(0, f"{root}/mart-0", f"{root}/run_log-0", tuple(base_mart), tuple(base_log))
         store = cls(spark, root, gen)
-        store._write_placeholders(gen)
         store._append_generation(gen)
         return store
 
@@ -175,14 +172,15 @@ class MartStore:
         gen = Generation(r["generation"], r["mart_dir"], r["log_dir"], tuple(r["base_mart"]), tuple(r["base_log"]))
         return cls(spark, root, gen)
 
-    def _write_placeholders(self, gen: Generation) -> None:
-        """Empty files, so a generation's folders can be read before any run writes to them."""
-        empty = self.spark.createDataFrame([], KPI_MART).select(*MART_DATA_COLUMNS)
-        path = f"{gen.mart_dir}/report_name={PLACEHOLDER}/run_id={PLACEHOLDER}"
-        empty.coalesce(1).write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([], REPORT_RUNS).coalesce(1).write.mode("errorifexists").parquet(
-            f"{gen.log_dir}/{PLACEHOLDER}"
-        )
+    def _read_folder(self, path: str, schema: T.StructType, recursive: bool) -> DataFrame:
+        """A folder of Parquet files with an explicit schema; a folder not written yet is empty."""
+        reader = self.spark.read.schema(schema)
+        if recursive:
+            reader = reader.option("recursiveFileLookup", "true")
+        try:
+            return reader.parquet(path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
 
     def _append_generation(self, gen: Generation) -> None:
         row = [
@@ -202,7 +200,7 @@ class MartStore:
     # ---- reads ----------------------------------------------------------------------
     def stored_rows(self, report_name: str | None = None) -> DataFrame:
         """Every stored mart row, of all runs, with the declared mart schema."""
-        own = self.spark.read.schema(STORED_MART).parquet(self.generation.mart_dir).select(*MART_COLUMNS)
+        own = self._read_folder(self.generation.mart_dir, STORED_MART, recursive=False).select(*MART_COLUMNS)
         parts = [own] + [read_table(self.spark, p, KPI_MART) for p in self.generation.base_mart]
         rows = parts[0]
         for part in parts[1:]:
@@ -213,12 +211,7 @@ class MartStore:
 
     def log(self) -> DataFrame:
         """Every run log row, with the declared log schema."""
-        own = (
-            self.spark.read.schema(REPORT_RUNS)
-            .option("recursiveFileLookup", "true")
-            .parquet(self.generation.log_dir)
-            .select(*RUN_LOG_COLUMNS)
-        )
+        own = self._read_folder(self.generation.log_dir, REPORT_RUNS, recursive=True).select(*RUN_LOG_COLUMNS)
         for path in self.generation.base_log:
             own = own.unionByName(read_table(self.spark, path, REPORT_RUNS))
         return own
@@ -279,7 +272,6 @@ class MartStore:
         nxt = self.generation.generation + 1
         log_table = f"{self.root}/log-{nxt}"
         gen = Generation(nxt, f"{self.root}/mart-{nxt}", f"{self.root}/run_log-{nxt}", (), (log_table,))
-        self._write_placeholders(gen)
         self.log().repartition(1).write.mode("errorifexists").parquet(log_table)
         visible = self.visible_rows()
         (
