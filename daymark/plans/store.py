@@ -62,10 +62,14 @@ STORED_MART = T.StructType(
 )
 
 
+# Characters that cannot stand in a partition folder name as they are; Spark reads `%XX` back
+# as the character with that code, so only these (all below U+0080) are encoded.
+PATH_UNSAFE = set('"#%\'*/:=?\\{[]^\x7f') | {chr(c) for c in range(1, 32)}
+
+
 def escape_partition_value(value: str) -> str:
-    """Percent-encode a partition value so it is one safe folder name (Spark decodes it)."""
-    safe = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789-_.")
-    return "".join(ch if ch in safe else "".join(f"%{b:02X}" for b in ch.encode("utf-8")) for ch in value)
+    """Percent-encode the characters of a partition value that a folder name cannot hold."""
+    return "".join(f"%{ord(ch):02X}" if ch in PATH_UNSAFE else ch for ch in value)
 
 
 def new_run_id() -> str:

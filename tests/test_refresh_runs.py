@@ -235,3 +235,11 @@ def test_refresh_after_compaction_matches_refresh_without(spark, tables):
 
     assert shown(plain) == shown(compacted)
     assert MartStore.open(spark, compacted.root).log().count() == compacted.log().count() == 6
+
+
+def test_report_names_with_special_characters_round_trip(spark, tables):
+    store = new_store(spark, tables)
+    name = "Rapport/ü x=1%"  # made up for the test: slash, non-ASCII, space, '=' and '%'
+    rows = store.stored_rows("kpi").limit(1).drop("report_name").withColumn("report_name", F.lit(name))
+    assert store.write_run(rows, name, "r-special") == 1
+    assert [r[0] for r in store.stored_rows(name).select("report_name").collect()] == [name]
