@@ -130,7 +130,8 @@ def kpi_refresh_empty_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_refresh_open_receipt_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily run with only the lower receipt bound, as the original job filtered."""
+    """The daily run with only the lower receipt bound: payments received after the window end
+    but ingested before it count, on their own receipt day."""
     spec = DAILY_KPI.with_(receipt_upper_bound=False)
     store, result = _run(spark, tables_dir, "open-receipt", spec)
     return store.run_rows(result.report_name, result.run_id)

@@ -182,7 +182,7 @@ REFRESH_WINDOWS_ALL_REPORTS_SQL = """
 WITH last AS (
   SELECT report_name, max(CASE WHEN status = 'Done' THEN end_time END) AS last_success
   FROM report_runs GROUP BY report_name
-), judged AS (
+), classified AS (
   SELECT *, CASE WHEN last_success IS NULL THEN 'no_success'
                  WHEN TIMESTAMPTZ '2026-01-01 00:05:00+00' < last_success THEN 'as_of_before_last_success'
                  ELSE 'ok' END AS status
@@ -193,4 +193,4 @@ SELECT report_name, last_success,
             timezone('UTC', CAST(CAST(timezone('UTC', last_success) AS DATE) - 120 AS TIMESTAMP)) END AS window_start,
        CASE WHEN status = 'ok' THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' END AS window_end,
        status
-FROM judged"""
+FROM classified"""
