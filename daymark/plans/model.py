@@ -67,7 +67,7 @@ def loss_labels(features: DataFrame, loss_cases: DataFrame) -> DataFrame:
     return features.join(flagged, "lifecycle_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
 
 
-def propensity_pipeline(seed: int = 7) -> Pipeline:
+def propensity_estimator() -> Pipeline:
     indexed = [f"{c}__idx" for c in CATEGORICAL]
     encoded = [f"{c}__vec" for c in CATEGORICAL]
     return Pipeline(
@@ -86,7 +86,7 @@ def train_and_score(features: DataFrame, cutoff: dt.datetime = TRAIN_BEFORE) ->
     train = features.where(F.coalesce(before, F.lit(False)))
     rate = train.agg(F.avg("label").alias("r")).collect()[0]["r"] or 0.5
     weight = F.when(F.col("label") == 1.0, F.lit(0.5 / max(rate, 1e-9))).otherwise(F.lit(0.5 / max(1 - rate, 1e-9)))
-    fitted = propensity_pipeline().fit(train.withColumn("weight", weight))
+    fitted = propensity_estimator().fit(train.withColumn("weight", weight))
     encode = PipelineModel(stages=fitted.stages[:-1])
     regression = fitted.stages[-1]
     encoded = encode.transform(features.where(~F.coalesce(before, F.lit(False))))
