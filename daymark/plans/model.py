@@ -68,6 +68,7 @@ def loss_labels(features: DataFrame, loss_cases: DataFrame) -> DataFrame:
 
 
 def propensity_estimator() -> Pipeline:
+    """Index and one-hot encode the dimensions, assemble features, weighted logistic regression."""
     indexed = [f"{c}__idx" for c in CATEGORICAL]
     encoded = [f"{c}__vec" for c in CATEGORICAL]
     return Pipeline(
