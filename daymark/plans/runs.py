@@ -187,11 +187,14 @@ def replay_daily(
     last_day: dt.date,
     initial_start: dt.datetime,
     run_time: dt.time = dt.time(0, 5),
+    fold_log_every: int = 30,
 ) -> list[RunResult]:
     """Run the daily refresh for every day in [first_day, last_day], in order.
 
     Each run commits before the next starts. Days already committed in the store (by run
     date, from the log) are skipped, so a replay stopped mid-way resumes where it stopped.
+    Every `fold_log_every` runs the log is folded into one table, so the log each run reads
+    stays a handful of files.
     """
     last_done = from_micros(
         store.log()
@@ -205,6 +208,8 @@ def replay_daily(
         as_of = instant(dt.datetime.combine(day, run_time))
         if last_done is None or as_of > last_done:
             results.append(refresh_report(store, sources, spec, as_of, initial_start))
+            if fold_log_every and len(results) % fold_log_every == 0:
+                store.fold_log()
         day += dt.timedelta(days=1)
     return results
 

@@ -265,13 +265,29 @@ class MartStore:
         )
 
     # ---- maintenance ----------------------------------------------------------------
+    def fold_log(self) -> "MartStore":
+        """Write the run log as one table and commit later runs to a fresh log folder.
+
+        The log gains one folder per run, and every run reads it; folding keeps that read
+        small. The mart is untouched. Readers switch with the new generation row; this
+        store object switches too and is returned.
+        """
+        nxt = self.generation.generation + 1
+        log_table = f"{self.root}/log-{nxt}"
+        self.log().repartition(1).write.mode("errorifexists").parquet(log_table)
+        current = self.generation
+        gen = Generation(nxt, current.mart_dir, f"{self.root}/run_log-{nxt}", current.base_mart, (log_table,))
+        self._append_generation(gen)
+        self.generation = gen
+        return self
+
     def compact(self) -> "MartStore":
         """Write the visible rows and the log to a new generation and switch readers to it.
 
         Run ids stay, so the same log keeps describing the rows; the log (one row per run) is
         written as one table, and later runs commit to the new generation's log folder. Until
         the generation row is appended, readers keep the old generation; no old file is
-        modified or removed.
+        modified or removed. This store object switches too and is returned.
         """
         nxt = self.generation.generation + 1
         log_table = f"{self.root}/log-{nxt}"
@@ -285,4 +301,5 @@ class MartStore:
             .parquet(gen.mart_dir)
         )
         self._append_generation(gen)
-        return MartStore(self.spark, self.root, gen)
+        self.generation = gen
+        return self

@@ -26,8 +26,9 @@ def test_daily_replay_equals_closed_form_and_resumes(spark, sf0001):
     store = MartStore.create(spark, tempfile.mkdtemp(prefix="daymark-replay-") + "/store")
 
     # Stop after a week, then resume: the second call skips the committed days.
-    first_part = replay_daily(store, sources, spec, first, dt.date(2025, 6, 16), start)
-    rest = replay_daily(store, sources, spec, first, last, start)
+    first_part = replay_daily(store, sources, spec, first, dt.date(2025, 6, 16), start, fold_log_every=4)
+    rest = replay_daily(store, sources, spec, first, last, start, fold_log_every=4)
+    assert store.generation.generation == 3  # folded once in the first call, twice in the second
     assert len(first_part) == 7 and len(rest) == 8
     seqs = sorted(r["run_seq"] for r in store.log().collect())
     assert seqs == list(range(1, 16))
