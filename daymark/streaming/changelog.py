@@ -27,7 +27,14 @@ from daymark.schemas import PAYMENT_EVENTS
 BATCH_COLUMN = "_batch"
 
 
-def event_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch when a stream starts on a backlog; the available-now trigger still
+# processes everything, in batches of this size.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def event_stream(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """The event store's files read as a stream, in file (ingestion) order."""
     reader = spark.readStream.schema(PAYMENT_EVENTS).option("pathGlobFilter", "payment_events*.parquet")
     if max_files_per_trigger:
