@@ -136,7 +136,8 @@ def number_versions(df: DataFrame, key: str = "lifecycle_id", rank_column: str =
         last = (row["last"]["null"], row["last"]["key"])
         offset = carried if first == carried_key else 0
         offsets.append((row["_part"], offset))
-        # `last.count` already includes the offset when the task holds a single key.
+        # Local numbers restart in every task: a task holding only one key continues that
+        # key's run, so the rows carried into the next task include this task's offset.
         carried_key, carried = last, int(row["last"]["count"]) + (offset if first == last else 0)
     offset_schema = T.StructType(
         [T.StructField("_part", T.IntegerType(), False), T.StructField("_offset", T.LongType(), False)]
