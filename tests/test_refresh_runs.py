@@ -243,3 +243,19 @@ def test_report_names_with_special_characters_round_trip(spark, tables):
     rows = store.stored_rows("kpi").limit(1).drop("report_name").withColumn("report_name", F.lit(name))
     assert store.write_run(rows, name, "r-special") == 1
     assert [r[0] for r in store.stored_rows(name).select("report_name").collect()] == [name]
+
+
+def test_run_date_before_the_last_success_raises_before_writing(spark, tables):
+    from daymark.plans.window import AsOfBeforeLastSuccess
+
+    store = new_store(spark, tables)
+    with pytest.raises(AsOfBeforeLastSuccess):
+        refresh_report(store, EventSources.from_dir(spark, tables), SPEC, dt.datetime(2024, 5, 31, tzinfo=UTC))
+    assert store.stored_rows().count() == 6
+    assert store.log().count() == 4
+
+
+def test_initial_start_is_ignored_once_a_run_succeeded(spark, tables):
+    store = new_store(spark, tables)
+    result = refresh_report(store, EventSources.from_dir(spark, tables), SPEC, AS_OF, initial_start=ts("2023-01-01"))
+    assert result.window.start == ts("2024-02-01")
