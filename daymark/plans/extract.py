@@ -21,8 +21,7 @@ from daymark.operators.versions import latest_per_key
 from daymark.plans.window import RefreshWindow
 from daymark.schemas import ALERT_DIMENSIONS, DIMENSIONS
 
-# Partition column of event tables laid out by ingestion day.
-INGEST_DATE = "ingest_date"
+from daymark.sources.tables import INGEST_DATE
 
 VERSION_COLUMNS = ("event_id", "occurred_at", "received_at_ms", "office_id", "amount_usd") + DIMENSIONS
 

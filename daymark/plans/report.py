@@ -47,7 +47,8 @@ def prepare_sources(sources: EventSources, spec: ReportSpec, folder: str | None
         .partitionBy(INGEST_DATE)
         .parquet(f"{folder}/events")
     )
-    schema = T.StructType(list(sources.events.schema.fields) + [T.StructField(INGEST_DATE, T.DateType())])
+    fields = [f for f in sources.events.schema.fields if f.name != INGEST_DATE]
+    schema = T.StructType(fields + [T.StructField(INGEST_DATE, T.DateType())])
     events = spark.read.schema(schema).parquet(f"{folder}/events")
     measures = loss_measures(sources.loss_cases, spec.loss_types).checkpoint(eager=True)
     fits = sources.lookup.where(F.col("lookup_key").isNotNull()).count() <= BROADCAST_ROW_LIMIT

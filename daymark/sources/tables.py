@@ -37,16 +37,24 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table, validate it against `schema`, and return the declared columns."""
+def read_table(spark: SparkSession, path: str, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Read a Parquet table, validate it against `schema`, and return the declared columns.
+
+    Columns named in `keep` (such as a partition column) are kept too when the table has them.
+    """
     df = spark.read.parquet(path)
     check_schema(df.schema, schema, path)
-    return df.select(*schema.fieldNames())
+    extra = [c for c in keep if c in df.columns and c not in schema.fieldNames()]
+    return df.select(*schema.fieldNames(), *extra)
 
 
-def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_named(spark: SparkSession, tables_dir: str, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Read one of the known tables from a folder of tables, with its declared schema."""
-    return read_table(spark, table_path(tables_dir, name), schemas.TABLE_SCHEMAS[name])
+    return read_table(spark, table_path(tables_dir, name), schemas.TABLE_SCHEMAS[name], keep)
+
+
+# Partition column of event tables laid out by ingestion day; refresh reads prune on it.
+INGEST_DATE = "ingest_date"
 
 
 @dataclass(frozen=True)
@@ -66,7 +74,7 @@ class EventSources:
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str) -> "EventSources":
         return cls(
-            events=read_named(spark, tables_dir, "payment_events"),
+            events=read_named(spark, tables_dir, "payment_events", keep=(INGEST_DATE,)),
             lookup=read_named(spark, tables_dir, "office_channels"),
             loss_cases=read_named(spark, tables_dir, "loss_cases"),
         )
