@@ -97,3 +97,10 @@ def test_typed_read_fails_on_missing_or_mistyped_columns(spark):
         read_table(spark, f"{folder}/t", SCHEMA)
     spark.createDataFrame([("x", 1, None)], SCHEMA).write.parquet(f"{folder}/ok")
     assert read_table(spark, f"{folder}/ok", SCHEMA).columns == ["lifecycle_id", "event_id", "occurred_at"]
+
+
+def test_number_versions_of_nothing_is_empty(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    out = number_versions(empty)
+    assert out.columns == ["lifecycle_id", "event_id", "occurred_at", "version_rank"]
+    assert out.count() == 0
