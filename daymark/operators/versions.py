@@ -5,8 +5,9 @@ event_id descending. Copies of one event are interchangeable. NULL keys form one
 
 Both operators stay safe when one key holds a large share of the rows:
 
-* `latest_per_key` is an aggregation (max over an ordering struct), so every map task
-  reduces its share of a hot key to one row before the shuffle.
+* `latest_per_key` keeps the first row per key in every map task before the shuffle (a
+  partial group limit, or a map-side combined aggregation when versions are counted), so a
+  hot key reaches the shuffle as one row per task.
 * `number_versions` sorts by key and version order with a range partitioner, which splits a
   hot key over several tasks, numbers rows inside each task, and then adds to each task's
   leading key the rows of that key in earlier tasks, from a summary of one row per task.
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,19 +47,23 @@ def latest_per_key(
     """One row per key (NULL keys together): the newest version's `columns`.
 
     Versions tied on time and event id (copies of one event) are told apart by `columns`
-    in the given order, NULL lowest, so the choice is deterministic. With
-    `versions_column`, also count the key's rows, repeated copies included.
+    in the given order, NULL lowest, so the choice is deterministic.
+
+    Without `versions_column` this is `row_number() <= 1` over the version order; Spark plans
+    a partial group limit in every map task, so a hot key reaches the shuffle as one row per
+    task. With `versions_column` (the key's row count, copies included) it is one aggregation,
+    `max` over an ordering struct plus a count, which also combines on the map side.
     """
     payload = [c for c in columns if c not in (key,)]
+    if versions_column is None:
+        order = [F.col(ORDER_TIME).desc_nulls_last(), F.col(ORDER_TIEBREAK).desc_nulls_last()]
+        order += [F.col(c).desc_nulls_last() for c in payload]
+        newest_first = Window.partitionBy(key).orderBy(*order)
+        ranked = df.withColumn("_rank", F.row_number().over(newest_first))
+        return ranked.where(F.col("_rank") == 1).select(key, *payload)
     newest = F.max(F.struct(*version_order(), *[F.col(c) for c in payload])).alias("_newest")
-    aggs = [newest]
-    if versions_column:
-        aggs.append(F.count(F.lit(1)).alias(versions_column))
-    out = df.groupBy(key).agg(*aggs)
-    selected = [F.col(key)] + [F.col(f"_newest.{c}").alias(c) for c in payload]
-    if versions_column:
-        selected.append(F.col(versions_column))
-    return out.select(*selected)
+    out = df.groupBy(key).agg(newest, F.count(F.lit(1)).alias(versions_column))
+    return out.select(F.col(key), *[F.col(f"_newest.{c}").alias(c) for c in payload], F.col(versions_column))
 
 
 def _numbering_schema(df: DataFrame) -> T.StructType:

@@ -36,8 +36,10 @@ def test_refresh_plan_pushes_time_bounds_and_stays_in_the_jvm(spark, sf001):
     assert "LessThan(received_at_ms,1767225600000)" in plan
     assert "BroadcastHashJoin" in plan
     assert not any(node in plan for node in PYTHON_NODES)
-    # Partial aggregation before the shuffle for the newest version and for the KPI grain.
-    assert plan.count("partial_max") >= 1 and plan.count("partial_count") >= 1
+    # The newest version is limited per key in each task before the shuffle, and the KPI grain
+    # aggregates partially before its shuffle.
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert plan.count("partial_count") >= 1
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
