@@ -5,15 +5,23 @@ Each function takes (spark, tables_dir), where tables_dir holds one `<name>.parq
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daymark.llm import exact_copies, secrets, shards
+from daymark.llm import exact_copies, language, quality, secrets, shards
+
+QUALITY_THRESHOLD = 0.3
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """A fifth of the documents, by doc_id, from which no model learns."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of exact copies and whether the document stays."""
     return exact_copies.exact_copies(_read(spark, tables_dir, "documents"))
@@ -28,3 +36,28 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Locate credentials in every document; the character models learn from the same documents."""
     docs = _read(spark, tables_dir, "documents")
     return secrets.find_secrets(docs, secrets.labelled_strings(docs))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language from samples of the languages in the training fold."""
+    docs = _read(spark, tables_dir, "documents")
+    samples = language.language_samples(docs.filter(~held_out()))
+    found = language.predicted_language(F.col("text"), samples)
+    return docs.select("doc_id", held_out().alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted"
+    )
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """Train the quality model on a sample of the labelled documents outside the held-out fold."""
+    return quality.train_quality(quality.labelled_sample(docs, labels.filter(~held_out())))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality and predict its label."""
+    docs = _read(spark, tables_dir, "documents")
+    model = quality_model(docs, _read(spark, tables_dir, "labels"))
+    scored = docs.select(
+        "doc_id", held_out().alias("held_out"), quality.quality_score(F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
