@@ -5,13 +5,26 @@ Each function takes (spark, tables_dir), where tables_dir holds one `<name>.parq
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.llm import exact_copies, language, quality, secrets, shards
+from daymark.llm import exact_copies, language, mixing, packing, quality, secrets, shards, tokens
 
 QUALITY_THRESHOLD = 0.3
 
+# Mixture of the training data: general crawl, reference works and community sites, then languages.
+CRAWL = ["src0"]
+REFERENCE = ["src1", "src2", "src3", "src4"]
+MIX_WEIGHTS = {
+    ("crawl",): 2.0,
+    ("reference",): 3.0,
+    ("community",): 5.0,
+    **{(domain, "en"): 4.0 for domain in ("crawl", "reference", "community")},
+}
+MIX_BUDGET = 0.8
+
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -61,3 +74,29 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out().alias("held_out"), quality.quality_score(F.col("text"), model).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def mixture_levels() -> list[Column]:
+    """A document's place in the mixture: domain, language, source."""
+    source = F.col("source")
+    domain = F.when(source.isin(CRAWL), "crawl").when(source.isin(REFERENCE), "reference").otherwise("community")
+    return [domain, F.col("lang"), source]
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents of a training mixture, small sources read up to three times."""
+    docs = _read(spark, tables_dir, "documents")
+    mixed = mixing.mix_sources(docs, mixture_levels(), MIX_WEIGHTS, MIX_BUDGET, max_epochs=3, seed=1)
+    return mixed.select("doc_id", "lang", "source", mixing.word_count(F.col("text")).alias("words"), "mix_epoch")
+
+
+def vocabulary() -> dict[bytes, int]:
+    """The vocabulary byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
+    return tokens.byte_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens; one row per piece, without its ids."""
+    return packing.pack_documents(_read(spark, tables_dir, "documents"), vocabulary()).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
+    )
