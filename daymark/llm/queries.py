@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.llm import exact_copies, language, mixing, packing, quality, secrets, shards, tokens
+from daymark.llm import embeddings, exact_copies, language, mixing, packing, quality, secrets, shards, simhash, tokens
 
 QUALITY_THRESHOLD = 0.3
 
@@ -100,3 +100,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(_read(spark, tables_dir, "documents"), vocabulary()).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
     )
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and its group of near copies."""
+    return simhash.near_copies(_read(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's links to nearly equal vectors of its label, and its group."""
+    return embeddings.close_vectors(_read(spark, tables_dir, "embeddings"), min_cosine=0.98)
