@@ -10,7 +10,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.llm import embeddings, exact_copies, language, mixing, packing, quality, secrets, shards, simhash, tokens
+from daymark.llm import (
+    embeddings,
+    exact_copies,
+    language,
+    mixing,
+    packing,
+    passages,
+    quality,
+    secrets,
+    shards,
+    simhash,
+    tokens,
+)
 
 QUALITY_THRESHOLD = 0.3
 
@@ -110,3 +122,9 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's links to nearly equal vectors of its label, and its group."""
     return embeddings.close_vectors(_read(spark, tables_dir, "embeddings"), min_cosine=0.98)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 13 or more words that an earlier document has; digests of what is left."""
+    cleaned = passages.remove_repeats(_read(spark, tables_dir, "documents"), window=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
