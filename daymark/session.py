@@ -14,9 +14,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Target size of shuffle partitions after adaptive coalescing: large enough that a
-    # cluster-sized shuffle.partitions setting does not produce tiny tasks.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     # Streaming state (one entry per payment or event id) lives in RocksDB on local disk
@@ -28,7 +25,10 @@ SESSION_SETTINGS = {
 
 
 def configure_session(spark: SparkSession) -> SparkSession:
-    """Apply the settings in SESSION_SETTINGS to a running session and return it."""
+    """Apply the settings in SESSION_SETTINGS to a running session and return it.
+
+    Settings that size partitions and tasks stay as the cluster has them.
+    """
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
     return spark
