@@ -81,6 +81,7 @@ def pack_documents(
     targets: dict[str, float] | None = None,
     window: int = WINDOW,
     quantum: int = QUANTUM,
+    keep_ids: bool = True,
 ) -> DataFrame:
     """Pack all documents into sequences of `window` tokens; only the last may be shorter.
 
@@ -91,7 +92,8 @@ def pack_documents(
     to the others. The QUEUES - 1 largest sources have their own queue, the rest share one.
 
     Returns one row per piece: doc_id, source, start (the document's ids before it), length,
-    ids_crc32 (of its ids as 32-bit little-endian integers), doc_tokens, sequence_id, offset, ids.
+    ids_crc32 (of its ids as 32-bit little-endian integers), doc_tokens, sequence_id, offset, ids
+    (NULL unless `keep_ids`).
     A document has the ids of its text and one end-of-text id; NULL texts are empty, a NULL source
     is a source of its own, and repeated rows are packed as often as they occur.
     """
@@ -136,7 +138,7 @@ def pack_documents(
                     "doc_tokens": columns[1][doc],
                     "sequence_id": pieces["position"].to_numpy() // window,
                     "offset": pieces["position"].to_numpy() % window,
-                    "ids": cut,
+                    "ids": cut if keep_ids else None,
                 }
             )
 

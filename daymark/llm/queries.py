@@ -109,7 +109,7 @@ def vocabulary() -> dict[bytes, int]:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; one row per piece, without its ids."""
-    return packing.pack_documents(_read(spark, tables_dir, "documents"), vocabulary()).select(
+    return packing.pack_documents(_read(spark, tables_dir, "documents"), vocabulary(), keep_ids=False).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
     )
 
