@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 from itertools import combinations
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,7 @@ RIDGE = 1.0
 _PLAIN_MARKS = np.frombuffer(b".,;:'\"()?-", np.uint8)
 _SPACES = np.frombuffer(b" \t\n\r\x0b\x0c", np.uint8)
 _MARKS = np.array([c for c in range(33, 127) if not chr(c).isalnum() and c not in _PLAIN_MARKS])
+_MARK_SET = frozenset(_MARKS.tolist())
 
 
 def text_features(text: str | None) -> list[float]:
@@ -57,8 +59,8 @@ def text_features(text: str | None) -> list[float]:
         seen[_PLAIN_MARKS].sum() / shown,
         len(counts) / len(words),
         max(counts.values()) / len(words),
-        sum(a == b for a, b in zip(words, words[1:])) / len(words),
-        sum(n for word, n in counts.items() if word[-1] in _MARKS) / len(words),
+        sum(map(eq, words, words[1:])) / len(words),
+        sum(n for word, n in counts.items() if word[-1] in _MARK_SET) / len(words),
         len(set(lines)) / len(lines),
     ]
 
