@@ -30,7 +30,9 @@ from daymark.sources.tables import EventSources
 def open_or_create(spark: SparkSession, root: str, mart: list[str], log: list[str]) -> MartStore:
     try:
         return MartStore.open(spark, root)
-    except (AnalysisException, FileNotFoundError):
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return MartStore.create(spark, root, base_mart=mart, base_log=log)
 
 

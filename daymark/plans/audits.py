@@ -15,10 +15,10 @@ from daymark.functions.lags import MICROS_PER_DAY, MICROS_PER_HOUR, floor_div, i
 from daymark.functions.text import matches_types
 from daymark.operators.aggregate import money_sum
 from daymark.plans.config import DAILY_KPI, ReportSpec
-from daymark.plans.extract import restate_window, window_versions
+from daymark.plans.extract import ingested_days, restate_window, window_versions
 from daymark.plans.steps import scheduled_window
 from daymark.schemas import DIMENSIONS, PAYMENT_EVENTS
-from daymark.sources.tables import read_named
+from daymark.sources.tables import read_events, read_named
 
 WHITE_SPACE_EDGES = r"^\s+|\s+$"
 
@@ -93,7 +93,7 @@ def lookup_fanout_audit(spark: SparkSession, tables_dir: str, spec: ReportSpec =
     )
     window = scheduled_window(spark, tables_dir, spec)
     payments = (
-        restate_window(read_named(spark, tables_dir, "payment_events"), window, spec.event_types, columns=("office_id",))
+        restate_window(read_events(spark, tables_dir), window, spec.event_types, columns=("office_id",))
         .groupBy("office_id")
         .agg(F.count(F.lit(1)).alias("affected_payments"))
     )
@@ -112,7 +112,7 @@ def unmatched_offices(spark: SparkSession, tables_dir: str, spec: ReportSpec = D
     """Offices of the window's payments that match no lookup key exactly."""
     window = scheduled_window(spark, tables_dir, spec)
     latest = restate_window(
-        read_named(spark, tables_dir, "payment_events"), window, spec.event_types, columns=("office_id", "amount_usd")
+        read_events(spark, tables_dir), window, spec.event_types, columns=("office_id", "amount_usd")
     ).where(F.col("office_id").isNotNull())
     keys = read_named(spark, tables_dir, "office_channels").select(F.col("lookup_key").alias("office_id")).distinct()
     return (
@@ -227,7 +227,7 @@ def loss_case_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dimension_value_profile(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
     """Surviving payments per stored value of each report dimension (NULL and variants kept)."""
     window = scheduled_window(spark, tables_dir, spec)
-    latest = restate_window(read_named(spark, tables_dir, "payment_events"), window, spec.event_types)
+    latest = restate_window(read_events(spark, tables_dir), window, spec.event_types)
     long_form = latest.select(*DIMENSIONS).unpivot([], list(DIMENSIONS), "dimension", "value")
     return long_form.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("payments"))
 
@@ -235,7 +235,7 @@ def dimension_value_profile(spark: SparkSession, tables_dir: str, spec: ReportSp
 def late_arrivals_by_day(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
     """Per report day: in-window payment versions, how many arrived a day or more late, max lag."""
     window = scheduled_window(spark, tables_dir, spec)
-    versions = window_versions(read_named(spark, tables_dir, "payment_events"), window, spec.event_types)
+    versions = window_versions(read_events(spark, tables_dir), window, spec.event_types)
     lag = ingest_lag_micros(F.col("ingested_at"), F.col("received_at_ms"))
     return versions.groupBy(utc_date(millis_to_instant(F.col("received_at_ms"))).alias("report_date")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -247,7 +247,7 @@ def late_arrivals_by_day(spark: SparkSession, tables_dir: str, spec: ReportSpec
 def dropped_before_window(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
     """Payment versions ingested in the window but received before it (or never), which drop."""
     window = scheduled_window(spark, tables_dir, spec)
-    events = read_named(spark, tables_dir, "payment_events")
+    events = ingested_days(read_events(spark, tables_dir), window.start, window.end)
     start_ms = F.lit(int(window.start.timestamp() * 1000))
     rows = events.where(
         _initiation(spec)
@@ -269,7 +269,7 @@ def dropped_before_window(spark: SparkSession, tables_dir: str, spec: ReportSpec
 def pending_next_run(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
     """Payment versions received in the window but ingested after its end: a later run's work."""
     window = scheduled_window(spark, tables_dir, spec)
-    events = read_named(spark, tables_dir, "payment_events")
+    events = ingested_days(read_events(spark, tables_dir), window.end, None)
     rows = events.where(
         _initiation(spec)
         & (F.col("received_at_ms") >= F.lit(int(window.start.timestamp() * 1000)))

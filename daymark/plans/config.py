@@ -28,7 +28,7 @@ class ReportSpec:
     loss_types: tuple[str, ...] = ("manual_authorisation",)
     # Apply the receipt-time upper bound (window end). Off, only the lower bound applies.
     receipt_upper_bound: bool = True
-    comments: str = "Runs daily at minute 05"
+    comments: str = "Restated the window and replaced the report from its start"
 
     def with_(self, **changes) -> "ReportSpec":
         return replace(self, **changes)

@@ -19,13 +19,22 @@ from daymark.functions.clocks import millis_to_instant, utc_date
 from daymark.operators.filters import filter_event_types, filter_ingest_window, filter_received_window
 from daymark.operators.versions import latest_per_key
 from daymark.plans.window import RefreshWindow
-from daymark.schemas import ALERT_DIMENSIONS, DIMENSIONS
-
+from daymark.schemas import DIMENSIONS
 from daymark.sources.tables import INGEST_DATE
 
 VERSION_COLUMNS = ("event_id", "occurred_at", "received_at_ms", "office_id", "amount_usd") + DIMENSIONS
 
 
+def ingested_days(events: DataFrame, start: dt.datetime, end: dt.datetime | None) -> DataFrame:
+    """Skip whole days of an event table laid out by ingestion day that lie outside [start, end)."""
+    if INGEST_DATE not in events.columns:
+        return events
+    events = events.where(F.col(INGEST_DATE) >= F.lit(start.date()))
+    if end is None:
+        return events
+    return events.where(F.col(INGEST_DATE) <= F.lit((end - dt.timedelta(microseconds=1)).date()))
+
+
 def window_versions(
     events: DataFrame,
     window: RefreshWindow,
@@ -37,12 +46,7 @@ def window_versions(
     When the events carry an `ingest_date` partition column (the UTC day of ingested_at),
     a predicate on it prunes whole partitions outside the window.
     """
-    if INGEST_DATE in events.columns:
-        last_day = (window.end - dt.timedelta(microseconds=1)).date()
-        events = events.where(
-            (F.col(INGEST_DATE) >= F.lit(window.start.date())) & (F.col(INGEST_DATE) <= F.lit(last_day))
-        )
-    typed = filter_event_types(events, event_types)
+    typed = filter_event_types(ingested_days(events, window.start, window.end), event_types)
     ingested = filter_ingest_window(typed, window.start, window.end)
     return filter_received_window(ingested, window.start, window.end if receipt_upper_bound else None)
 
@@ -80,5 +84,3 @@ RESTATEMENT_COLUMNS = (
     "office_id",
     "amount_usd",
 ) + DIMENSIONS
-
-ALERT_COLUMNS = ALERT_DIMENSIONS

@@ -87,3 +87,26 @@ days AS (
 )
 SELECT d.report_date, coalesce(p.n, 0) AS mart_rows, CAST(coalesce(p.p, 0) AS BIGINT) AS payments
 FROM days d LEFT JOIN per_day p ON p.report_date = d.report_date"""
+
+COMMITTED_RUN_AUDIT_SQL = """
+WITH runs AS (
+    SELECT DISTINCT report_name, run_id, run_seq, start_time, end_time, row_count
+    FROM report_runs WHERE status = 'Done' AND run_id IS NOT NULL
+), counted AS (
+    SELECT r.*, count(m.report_name) AS stored_rows,
+        count(m.report_name) FILTER (
+            m.create_timestamp IS NULL
+            OR m.create_timestamp < date_trunc('day', r.start_time)
+            OR m.create_timestamp >= r.end_time
+        ) AS rows_outside_window,
+        count(m.report_name) FILTER (
+            r.end_time IS NOT NULL AND m.load_datetime IS DISTINCT FROM r.end_time
+        ) AS rows_other_load_time
+    FROM runs r LEFT JOIN kpi_mart m ON m.report_name = r.report_name AND m.run_id = r.run_id
+    GROUP BY ALL
+)
+SELECT *, coalesce(
+    stored_rows = row_count AND rows_outside_window = 0 AND rows_other_load_time = 0, false
+) AS consistent
+FROM counted
+"""

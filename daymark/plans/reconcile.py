@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.functions.clocks import ts_lit, utc_date
-from daymark.plans.config import DAILY_KPI, HISTORY_START, ReportSpec
+from daymark.functions.clocks import midnight, ts_lit, utc_date
+from daymark.plans.config import DAILY_KPI, HISTORY_START, SCHEDULED_AS_OF, ReportSpec
 from daymark.plans.report import report_rows
 from daymark.plans.steps import scheduled_window
 from daymark.plans.store import visible_rows
@@ -21,9 +21,8 @@ def full_rebuild(sources: EventSources, spec: ReportSpec, start, end) -> DataFra
 
 
 def kpi_history_full_rebuild(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
-    """The report rebuilt from the start of the history to the scheduled run's end."""
-    end = scheduled_window(spark, tables_dir, spec).end
-    return full_rebuild(EventSources.from_dir(spark, tables_dir), spec, HISTORY_START, end)
+    """The report rebuilt from the start of the history to the scheduled run's day, without a run log."""
+    return full_rebuild(EventSources.from_dir(spark, tables_dir), spec, HISTORY_START, midnight(SCHEDULED_AS_OF))
 
 
 def daily_totals(rows: DataFrame, prefix: str) -> DataFrame:

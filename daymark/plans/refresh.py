@@ -32,8 +32,6 @@ class StagedRun:
     rows_written: int
     as_of: dt.datetime
     run_seq: int
-    # Re-read the log for the sequence number at commit time (slower, safe with a stale stage).
-    recheck_seq: bool = False
 
 
 @dataclass(frozen=True)
@@ -74,10 +72,10 @@ def commit_run(store: MartStore, staged: StagedRun) -> RunResult:
     """Append the run's Done log row, which makes its rows (and its delete) visible.
 
     The sequence number was taken when the run was staged; one writer per report keeps it
-    unique. Should another run of the report have committed since, the next one is used.
+    unique.
     """
     spec = staged.spec
-    run_seq = max(staged.run_seq, store.next_run_seq(spec.report_name)) if staged.recheck_seq else staged.run_seq
+    run_seq = staged.run_seq
     store.commit_run(
         {
             "proc_name": spec.proc_name,

@@ -10,22 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.clocks import week_start
+from daymark.functions.clocks import midnight, week_start
 from daymark.operators.aggregate import money_sum
 from daymark.operators.enrich import attach_side_measures, enrich_left, loss_measures
-from daymark.plans.config import DAILY_KPI, HISTORY_START, ReportSpec
+from daymark.plans.config import DAILY_KPI, HISTORY_START, SCHEDULED_AS_OF, ReportSpec
 from daymark.plans.extract import restate_window
 from daymark.plans.steps import channel_daily_kpi_frame, scheduled_window
 from daymark.plans.window import RefreshWindow
 from daymark.schemas import ALERT_DIMENSIONS, MONEY_SUM
-from daymark.sources.tables import EventSources, read_named
+from daymark.sources.tables import EventSources, read_events
 
 TOP_OFFICES = 5
 
 
 def _latest(spark: SparkSession, tables_dir: str, spec: ReportSpec, columns) -> DataFrame:
     window = scheduled_window(spark, tables_dir, spec)
-    return restate_window(read_named(spark, tables_dir, "payment_events"), window, spec.event_types, columns=columns)
+    return restate_window(read_events(spark, tables_dir), window, spec.event_types, columns=columns)
 
 
 def fraud_alert_kpi(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
@@ -125,7 +125,7 @@ def loss_rate_by_channel(spark: SparkSession, tables_dir: str, spec: ReportSpec
 
 def weekly_loss_rollup(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
     """Weekly payments and manual-authorisation losses over the whole history (weeks start Monday)."""
-    window = RefreshWindow(spec.report_name, None, HISTORY_START, scheduled_window(spark, tables_dir, spec).end)
+    window = RefreshWindow(spec.report_name, None, HISTORY_START, midnight(SCHEDULED_AS_OF))
     rows = _with_losses(EventSources.from_dir(spark, tables_dir), window, spec, ("amount_usd",))
     return rows.groupBy(week_start(F.col("report_date")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("payments"),

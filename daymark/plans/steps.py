@@ -25,7 +25,7 @@ from daymark.operators.filters import (
 )
 from daymark.operators.versions import latest_per_key, number_versions
 from daymark.plans.config import DAILY_KPI, SCHEDULED_AS_OF, ReportSpec
-from daymark.plans.extract import RESTATEMENT_COLUMNS, restate_window, window_versions
+from daymark.plans.extract import RESTATEMENT_COLUMNS, ingested_days, restate_window, window_versions
 from daymark.plans.report import enriched_payments
 from daymark.plans.window import (
     RefreshWindow,
@@ -35,7 +35,7 @@ from daymark.plans.window import (
     windows_by_report,
 )
 from daymark.sources.routing import env_routed_projects
-from daymark.sources.tables import EventSources, read_named
+from daymark.sources.tables import EventSources, read_events, read_named
 
 
 def scheduled_window(
@@ -77,7 +77,7 @@ def filter_event_types_job(spark: SparkSession, tables_dir: str, spec: ReportSpe
 def filter_ingest_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events ingested inside the scheduled run's half-open window."""
     window = scheduled_window(spark, tables_dir)
-    events = read_named(spark, tables_dir, "payment_events")
+    events = ingested_days(read_events(spark, tables_dir), window.start, window.end)
     return filter_ingest_window(events, window.start, window.end).select("event_id", "ingested_at")
 
 
@@ -105,7 +105,7 @@ def filter_equals_job(spark: SparkSession, tables_dir: str, spec: ReportSpec = D
 def rank_versions(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
     """Every in-window payment version numbered newest first within its payment."""
     window = scheduled_window(spark, tables_dir, spec)
-    events = read_named(spark, tables_dir, "payment_events")
+    events = read_events(spark, tables_dir)
     versions = window_versions(events, window, spec.event_types, spec.receipt_upper_bound)
     return number_versions(versions.select("lifecycle_id", "event_id", "occurred_at"), "lifecycle_id", "version_rank")
 
@@ -113,7 +113,7 @@ def rank_versions(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY
 def late_event_restatement(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
     """Newest in-window version of each payment, so late events restate reported days."""
     window = scheduled_window(spark, tables_dir, spec)
-    events = read_named(spark, tables_dir, "payment_events")
+    events = read_events(spark, tables_dir)
     return restate_window(events, window, spec.event_types, spec.receipt_upper_bound).select(*RESTATEMENT_COLUMNS)
 
 

@@ -14,7 +14,9 @@ with the log row, and a failed run leaves what readers see unchanged. Superseded
 on disk until a compaction writes the visible rows to a new generation folder and switches
 readers to it by appending a generation row; old files are never touched.
 
-Limits: one writer per report at a time, and no refresh while a compaction runs.
+Limits: one writer per report at a time, and no refresh while a compaction runs. A run that was
+written before another process compacted the store cannot be committed: that raises StoreCompacted.
+Folding the log is safe at any time.
 
 Layout under the store root:
 
@@ -72,6 +74,10 @@ def escape_partition_value(value: str) -> str:
     return "".join(f"%{ord(ch):02X}" if ch in PATH_UNSAFE else ch for ch in value)
 
 
+class StoreCompacted(RuntimeError):
+    """The store was compacted after this run was written; the run must be done again."""
+
+
 def new_run_id() -> str:
     return f"run-{uuid.uuid4().hex}"
 
@@ -183,7 +189,9 @@ class MartStore:
             reader = reader.option("recursiveFileLookup", "true")
         try:
             return reader.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def _append_generation(self, gen: Generation) -> None:
@@ -254,15 +262,32 @@ class MartStore:
         return int(observation.get.get("rows", 0) or 0)
 
     def commit_run(self, entry: dict) -> None:
-        """Append one log row; this makes the run with `entry['run_id']` visible."""
+        """Append one log row; this makes the run with `entry['run_id']` visible.
+
+        Another process may have folded the log since this store was opened. The row then goes to
+        the current log folder too; repeated log rows count once.
+        """
+        self._require_mart()
         values = [entry.get(name) for name in RUN_LOG_COLUMNS]
         for i, name in enumerate(RUN_LOG_COLUMNS):
             if name in ("start_time", "end_time", "last_update_ts") and values[i] is not None:
                 values[i] = instant(values[i])
         frame = self.spark.createDataFrame([tuple(values)], REPORT_RUNS)
-        frame.coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.generation.log_dir}/{escape_partition_value(entry['run_id'])}"
-        )
+        while True:
+            written_to = self.generation.log_dir
+            frame.coalesce(1).write.mode("errorifexists").parquet(
+                f"{written_to}/{escape_partition_value(entry['run_id'])}"
+            )
+            self._require_mart()
+            if self.generation.log_dir == written_to:
+                return
+
+    def _require_mart(self) -> None:
+        """Switch to the latest generation; raise if its mart is not the one this store writes to."""
+        latest = MartStore.open(self.spark, self.root).generation
+        if latest.mart_dir != self.generation.mart_dir:
+            raise StoreCompacted(f"the store at {self.root} was compacted; run the refresh again")
+        self.generation = latest
 
     # ---- maintenance ----------------------------------------------------------------
     def fold_log(self) -> "MartStore":
@@ -270,7 +295,8 @@ class MartStore:
 
         The log gains one folder per run, and every run reads it; folding keeps that read
         small. The mart is untouched. Readers switch with the new generation row; this
-        store object switches too and is returned.
+        store object switches too and is returned. Runs that other processes commit meanwhile to
+        the old folder are copied to the new one.
         """
         nxt = self.generation.generation + 1
         log_table = f"{self.root}/log-{nxt}"
@@ -278,6 +304,12 @@ class MartStore:
         current = self.generation
         gen = Generation(nxt, current.mart_dir, f"{self.root}/run_log-{nxt}", current.base_mart, (log_table,))
         self._append_generation(gen)
+        folded = read_table(self.spark, log_table, REPORT_RUNS).select("report_name", "run_id")
+        missed = self._read_folder(current.log_dir, REPORT_RUNS, recursive=True).join(
+            folded, ["report_name", "run_id"], "left_anti"
+        )
+        if not missed.isEmpty():
+            missed.select(*RUN_LOG_COLUMNS).coalesce(1).write.parquet(f"{gen.log_dir}/missed-{uuid.uuid4().hex}")
         self.generation = gen
         return self
 

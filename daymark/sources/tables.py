@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -41,8 +42,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, keep: tuple
     """Read a Parquet table, validate it against `schema`, and return the declared columns.
 
     Columns named in `keep` (such as a partition column) are kept too when the table has them.
+    A folder without files is an empty table; a path that does not exist is an error.
     """
-    df = spark.read.parquet(path)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(schema).parquet(path)
     check_schema(df.schema, schema, path)
     extra = [c for c in keep if c in df.columns and c not in schema.fieldNames()]
     return df.select(*schema.fieldNames(), *extra)
@@ -53,10 +60,22 @@ def read_named(spark: SparkSession, tables_dir: str, name: str, keep: tuple[str,
     return read_table(spark, table_path(tables_dir, name), schemas.TABLE_SCHEMAS[name], keep)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path, in any store that Spark reads, is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(store.exists(place) and store.getFileStatus(place).isDirectory())
+
+
 # Partition column of event tables laid out by ingestion day; refresh reads prune on it.
 INGEST_DATE = "ingest_date"
 
 
+def read_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event store with its ingestion-day column, if it has one, so that reads can skip days."""
+    return read_named(spark, tables_dir, "payment_events", keep=(INGEST_DATE,))
+
+
 @dataclass(frozen=True)
 class EventSources:
     """The three inputs of a report refresh: the event store, the office lookup and loss cases.
@@ -74,7 +93,7 @@ class EventSources:
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str) -> "EventSources":
         return cls(
-            events=read_named(spark, tables_dir, "payment_events", keep=(INGEST_DATE,)),
+            events=read_events(spark, tables_dir),
             lookup=read_named(spark, tables_dir, "office_channels"),
             loss_cases=read_named(spark, tables_dir, "loss_cases"),
         )

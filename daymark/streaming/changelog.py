@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymark.schemas import PAYMENT_EVENTS
+from daymark.sources.tables import is_folder, table_path
 
 BATCH_COLUMN = "_batch"
 
@@ -35,11 +36,15 @@ MAX_FILES_PER_TRIGGER = 1000
 def event_stream(
     spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """The event store's files read as a stream, in file (ingestion) order."""
-    reader = spark.readStream.schema(PAYMENT_EVENTS).option("pathGlobFilter", "payment_events*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    """The event store's files read as a stream, in file (ingestion) order.
+
+    The table may be a folder, plain or laid out by day, or a single file. Streams read folders or
+    patterns only, so a single file is named by a pattern that matches nothing else.
+    """
+    path = table_path(tables_dir, "payment_events")
+    if not is_folder(spark, path):
+        path = table_path(tables_dir, "payment_event[s]")
+    return event_stream_from(spark, path, max_files_per_trigger)
 
 
 def event_stream_from(spark: SparkSession, events_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -103,7 +108,10 @@ def snapshot_state(spark: SparkSession, root: str, schema: T.StructType, keys: S
 
 
 def prepare_changelog(spark: SparkSession, root: str, schema: T.StructType) -> None:
-    """Create the changelog and snapshot folders with empty files, so they read before any batch."""
+    """Create the changelog and snapshot folders with empty files, so they read before any batch.
+
+    Folders that an earlier run created stay as they are.
+    """
     empty = spark.createDataFrame([], _with_batch(schema)).coalesce(1)
-    empty.write.mode("errorifexists").parquet(f"{root}/changes/empty")
-    empty.write.mode("errorifexists").parquet(f"{root}/snapshots/empty")
+    empty.write.mode("ignore").parquet(f"{root}/changes/empty")
+    empty.write.mode("ignore").parquet(f"{root}/snapshots/empty")

@@ -4,6 +4,9 @@ Each keeps its state in a streaming aggregation (partial aggregation before the
 state in the checkpoint's state store), writes changes per micro-batch, and returns the
 current state once all available input has been processed. Their final results equal the
 batch jobs of the same purpose over the whole table, whatever the batch boundaries.
+
+Given a `state_dir`, a job keeps its progress and state there, and a later call with the same
+folder goes on where the last one stopped. Without one it starts from nothing.
 """
 
 from __future__ import annotations
@@ -32,16 +35,17 @@ def latest_payment_state(events: DataFrame, spec: ReportSpec = DAILY_KPI) -> Dat
     return state.select("lifecycle_id", *[F.col(f"_newest.{c}").alias(c) for c in STATE_COLUMNS], "versions")
 
 
-def _run(spark: SparkSession, aggregated: DataFrame, name: str, keys) -> DataFrame:
-    root = scratch_dir(spark, name)
+def _run(spark: SparkSession, aggregated: DataFrame, name: str, keys, state_dir: str | None) -> DataFrame:
+    root = f"{state_dir}/{name}" if state_dir else scratch_dir(spark, name)
     prepare_changelog(spark, root, aggregated.schema)
     run_to_changelog(aggregated, root).awaitTermination()
     return current_state(spark, root, aggregated.schema, keys)
 
 
-def streaming_latest_payment_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_latest_payment_state(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Newest version of every payment kept continuously as events stream in."""
-    return _run(spark, latest_payment_state(event_stream(spark, tables_dir)), "stream-payment-state", ["lifecycle_id"])
+    state = latest_payment_state(event_stream(spark, tables_dir))
+    return _run(spark, state, "stream-payment-state", ["lifecycle_id"], state_dir)
 
 
 def first_delivery(events: DataFrame) -> DataFrame:
@@ -53,12 +57,12 @@ def first_delivery(events: DataFrame) -> DataFrame:
     )
 
 
-def streaming_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_event_dedup(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each event once: later redelivered copies dropped, however late they come."""
-    return _run(spark, first_delivery(event_stream(spark, tables_dir)), "stream-dedup", ["event_id"])
+    return _run(spark, first_delivery(event_stream(spark, tables_dir)), "stream-dedup", ["event_id"], state_dir)
 
 
-def streaming_event_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_event_quality_profile(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-reason counts of problem event rows, maintained as the stream arrives.
 
     Two queries share the source: one keeps the row-local reason totals (a single-key
@@ -66,8 +70,9 @@ def streaming_event_quality_profile(spark: SparkSession, tables_dir: str) -> Dat
     detecting repeats however far apart they arrive needs.
     """
     totals = reason_totals(event_stream(spark, tables_dir), group=[F.lit("all").alias("scope")])
-    totals_state = _run(spark, totals, "stream-quality-totals", ["scope"]).drop("scope")
-    copies = _run(spark, event_copies(event_stream(spark, tables_dir)), "stream-quality-copies", ["event_id"])
+    totals_state = _run(spark, totals, "stream-quality-totals", ["scope"], state_dir).drop("scope")
+    per_event = event_copies(event_stream(spark, tables_dir))
+    copies = _run(spark, per_event, "stream-quality-copies", ["event_id"], state_dir)
     return quality_profile(totals_state, copies)
 
 
@@ -82,9 +87,10 @@ def late_arrivals_per_hour(events: DataFrame, spec: ReportSpec = DAILY_KPI) -> D
     )
 
 
-def streaming_late_arrival_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_late_arrival_monitor(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per UTC ingestion hour: arriving events and how many are a day or more late."""
-    return _run(spark, late_arrivals_per_hour(event_stream(spark, tables_dir)), "stream-late", ["ingest_hour"])
+    hours = late_arrivals_per_hour(event_stream(spark, tables_dir))
+    return _run(spark, hours, "stream-late", ["ingest_hour"], state_dir)
 
 
 # Longest delay between receipt and ingestion a version may have and still count in the
@@ -124,7 +130,7 @@ def channel_kpi_from_state(state: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def streaming_daily_channel_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_daily_channel_kpi(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily payment count and amount per channel subtype kept current from the event stream.
 
     The stream maintains the newest version of each payment among versions that arrived
@@ -133,5 +139,6 @@ def streaming_daily_channel_kpi(spark: SparkSession, tables_dir: str) -> DataFra
     """
     from daymark.sources.tables import read_named
 
-    state = _run(spark, newest_timely_version(event_stream(spark, tables_dir)), "stream-channel-kpi", ["lifecycle_id"])
+    newest = newest_timely_version(event_stream(spark, tables_dir))
+    state = _run(spark, newest, "stream-channel-kpi", ["lifecycle_id"], state_dir)
     return channel_kpi_from_state(state, read_named(spark, tables_dir, "office_channels"))
