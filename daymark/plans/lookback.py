@@ -35,7 +35,7 @@ from daymark.plans.window import RefreshWindow
 from daymark.schemas import MONEY_SUM
 from daymark.sources.tables import EventSources
 
-SEARCH_CANDIDATES = (1, 7, 14, 30, 60, 90, 120, 150, 180, 270, 365)
+SEARCH_CANDIDATES = (1, 7, 14, 30, 60, 90, 120, 150, 180, 212)
 # "Nearly every report day": the share of days whose payments and amount must match.
 MATCH_SHARE = 0.98
 
@@ -121,24 +121,45 @@ def lookback_search(
     candidates: tuple[int, ...] = SEARCH_CANDIDATES,
     match_share: float = MATCH_SHARE,
 ) -> DataFrame:
-    """Per candidate lookback (shortest first, stopping at the first that matches): report days,
-    days matching a full rebuild, the share, and whether it is the chosen lookback."""
+    """The shortest lookback, to the day, whose daily replay matches a full rebuild.
+
+    Tries `candidates` from the shortest, then halves the gap below the first that matches; a
+    longer lookback is taken to match no fewer days. Returns every lookback tried up to the chosen
+    one: report days, days matching the rebuild, the share, and whether it is the chosen lookback.
+    A lookback that reaches back over the whole history matches by construction and shows nothing,
+    so none is chosen when only such lookbacks would match: the history is then too short to tell.
+    """
     from daymark.plans.report import prepare_sources
 
     sources = prepare_sources(EventSources.from_dir(spark, tables_dir), spec)
     end = instant(REPLAY_LAST_DAY)
     rebuilt = daily_totals(full_rebuild(sources, spec, HISTORY_START, end), "rebuilt").checkpoint(eager=True)
-    results = []
-    for lookback in sorted(candidates):
+    tried = {}
+
+    def matches(lookback: int) -> bool:
         replayed = replayed_days(sources, spec, lookback, REPLAY_FIRST_DAY, REPLAY_LAST_DAY, HISTORY_START)
         row = compare_with_rebuild(replayed, rebuilt).agg(
             F.count(F.lit(1)).alias("days"), F.count_if("matches").alias("matching")
         ).collect()[0]
-        share = row["matching"] / row["days"] if row["days"] else 1.0
-        chosen = share >= match_share
-        results.append((lookback, row["days"], row["matching"], share, chosen))
-        if chosen:
-            break
+        tried[lookback] = (row["days"], row["matching"], row["matching"] / row["days"] if row["days"] else 1.0)
+        return tried[lookback][2] >= match_share
+
+    telling = (REPLAY_LAST_DAY - HISTORY_START.date()).days - 1
+    usable = [lookback for lookback in sorted(candidates) if lookback < telling]
+    chosen = next((lookback for lookback in usable if matches(lookback)), None)
+    if chosen is not None:
+        short = max([lookback for lookback in tried if lookback < chosen], default=0)
+        while chosen - short > 1:
+            middle = (chosen + short) // 2
+            if matches(middle):
+                chosen = middle
+            else:
+                short = middle
+    results = [
+        (lookback, *found, lookback == chosen)
+        for lookback, found in sorted(tried.items())
+        if chosen is None or lookback <= chosen
+    ]
     return spark.createDataFrame(
         results, "lookback_days int, report_days bigint, matching_days bigint, match_share double, chosen boolean"
     )

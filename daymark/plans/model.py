@@ -25,6 +25,7 @@ from daymark.functions.text import matches_types
 from daymark.operators.versions import latest_per_key
 from daymark.plans.config import DAILY_KPI, ReportSpec
 from daymark.schemas import ALERT_DIMENSIONS, DIMENSIONS
+from daymark.session import ensure_checkpoint_dir
 from daymark.sources.tables import read_named
 
 TRAIN_BEFORE = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
@@ -113,4 +114,5 @@ def loss_propensity_model(spark: SparkSession, tables_dir: str, spec: ReportSpec
     """Loss scores in [0, 1] for payments whose newest version occurred on or after the cutoff."""
     features = payment_features(read_named(spark, tables_dir, "payment_events"), spec)
     labelled = loss_labels(features, read_named(spark, tables_dir, "loss_cases"))
-    return train_and_score(labelled)
+    ensure_checkpoint_dir(spark)
+    return train_and_score(labelled.checkpoint())  # read by every pass of the fit, and by the scoring

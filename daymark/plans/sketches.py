@@ -20,6 +20,7 @@ from daymark.plans.audits import WHITE_SPACE_EDGES
 from daymark.plans.config import DAILY_KPI, ReportSpec
 from daymark.plans.extract import restate_window
 from daymark.plans.steps import scheduled_window
+from daymark.session import ensure_checkpoint_dir
 from daymark.sources.tables import EventSources, read_named
 
 # HyperLogLog++ relative standard deviation: 1%, so a 5% error is five deviations away.
@@ -77,7 +78,9 @@ def approx_amount_quantiles_by_channel(spark: SparkSession, tables_dir: str, spe
 def heavy_hitter_offices(spark: SparkSession, tables_dir: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Offices holding at least `share` of all event rows with a known office."""
     events = read_named(spark, tables_dir, "payment_events").where(F.col("office_id").isNotNull())
-    per_office = events.groupBy("office_id").agg(F.count(F.lit(1)).alias("approx_rows"))
+    ensure_checkpoint_dir(spark)
+    # One row per office, read twice: for the total and for the result.
+    per_office = events.groupBy("office_id").agg(F.count(F.lit(1)).alias("approx_rows")).checkpoint()
     total = per_office.agg(F.sum("approx_rows").alias("n")).collect()[0]["n"] or 0
     return per_office.where(F.col("approx_rows") >= F.lit(share * total)).select(
         "office_id", "approx_rows", (F.col("approx_rows") / F.lit(float(total))).alias("share")

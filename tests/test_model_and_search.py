@@ -52,6 +52,8 @@ def test_lookback_search_stops_at_the_first_matching_lookback(spark, sf001):
     if chosen:
         assert chosen[0]["lookback_days"] == rows[-1]["lookback_days"]
         assert chosen[0]["match_share"] >= MATCH_SHARE
+        if chosen[0]["lookback_days"] > 1:  # one day less was tried and does not match
+            assert rows[-2]["lookback_days"] == chosen[0]["lookback_days"] - 1
     assert all(r["match_share"] < MATCH_SHARE for r in rows if not r["chosen"])
     assert all(r["matching_days"] <= r["report_days"] for r in rows)
 
