@@ -5,6 +5,9 @@
 
 Without --as-of a run uses the current time, read once. The store is created on first use;
 --adopt-mart and --adopt-log name an existing mart table and run log to adopt read-only.
+
+With --project-id, the project's environment decides where a command reads and writes: at --dev-store
+and --dev-tables for a dev project, at --store and --tables for any other.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from daymark.plans.report import prepare_sources
 from daymark.plans.runs import replay_daily
 from daymark.plans.store import MartStore
 from daymark.session import configure_session
+from daymark.sources.routing import resolve_dataset
 from daymark.sources.tables import EventSources
 
 
@@ -52,6 +56,9 @@ def _parser() -> argparse.ArgumentParser:
 
     def common(p, report=True):
         p.add_argument("--store", required=True, help="store folder (shared storage)")
+        p.add_argument("--project-id", help="cloud project id that selects the dev or prod locations")
+        p.add_argument("--dev-store", help="store folder of dev projects")
+        p.add_argument("--dev-tables", help="tables folder of dev projects")
         p.add_argument("--adopt-mart", action="append", default=[], help="existing mart table to adopt")
         p.add_argument("--adopt-log", action="append", default=[], help="existing run log to adopt")
         if report:
@@ -84,8 +91,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _route(args: argparse.Namespace) -> None:
+    """Point a command at its project's locations; an id without an environment raises."""
+    if args.project_id is None:
+        return
+    for prod, dev in (("store", "dev_store"), ("tables", "dev_tables")):
+        if hasattr(args, prod):
+            chosen = resolve_dataset(args.project_id, getattr(args, dev), getattr(args, prod))
+            if chosen is None:
+                raise ValueError(f"a dev project needs --{dev.replace('_', '-')}")
+            setattr(args, prod, chosen)
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> dict:
     args = _parser().parse_args(argv)
+    _route(args)
     spark = configure_session(spark or SparkSession.builder.appName("daymark").getOrCreate())
     store = open_or_create(spark, args.store, args.adopt_mart, args.adopt_log)
     if args.command == "refresh":

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
+
 from daymark.cli import main
 
 
@@ -35,3 +38,21 @@ def test_cli_refresh_backfill_compact_show(spark, sf0001):
     assert main(["compact", "--store", store], spark)["generation"] == 1
     after = spark.read.parquet(main(["show", "--store", store, "--out", f"{work}/after"], spark)["written"])
     assert sorted(map(repr, before.collect())) == sorted(map(repr, after.collect()))
+
+
+def test_project_id_selects_the_locations(spark, sf0001, tmp_path):
+    dev, prod = str(tmp_path / "dev"), str(tmp_path / "prod")
+    nowhere = str(tmp_path / "no-tables")
+    run = ["refresh", "--report", "new_report", "--as-of", "2025-07-01", "--initial-start", "2025-06-01"]
+    both = [*run, "--store", prod, "--dev-store", dev]
+
+    with pytest.raises(ValueError, match="no environment"):
+        main([*both, "--tables", sf0001, "--dev-tables", sf0001, "--project-id", "a-b-dev"], spark)
+    with pytest.raises(ValueError, match="--dev-tables"):
+        main([*both, "--tables", sf0001, "--project-id", "a-b-c-dev"], spark)
+    assert os.listdir(tmp_path) == []
+
+    assert main([*both, "--tables", nowhere, "--dev-tables", sf0001, "--project-id", "a-b-c-dev"], spark)["run_seq"] == 1
+    assert os.listdir(tmp_path) == ["dev"]
+    main([*both, "--tables", sf0001, "--dev-tables", nowhere, "--project-id", "a-b-c-Dev-x"], spark)
+    assert sorted(os.listdir(tmp_path)) == ["dev", "prod"]
