@@ -19,19 +19,21 @@ KINDS = ("assign", "access", "hex", "random")
 CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
 FIRST_CHAR, CHARS = 33, 94  # printable ASCII, from "!"
 SAMPLES = 50_000
+RUN = 1000
 MIN_RATIO = 12.0
 
 
 def _found(text: Column, pattern: str, kind: int, keep: Callable[[Column], Column] | None = None) -> Column:
     """Array of (start, kind, end) of a pattern's matches, in code points, for those `keep` accepts.
 
-    A match starts where the text between the matches before it and those matches end.
+    A match starts where the text between the matches before it and those matches end. Spans are
+    gathered in runs of RUN matches, since adding to an array copies it: a text may have millions.
     """
     pairs = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit")
     )
     span = "struct<start:int,kind:int,end:int>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("out"))
+    none = F.array().cast(f"array<{span}>")
 
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
@@ -40,9 +42,22 @@ def _found(text: Column, pattern: str, kind: int, keep: Callable[[Column], Colum
         good = pair["hit"].isNotNull() if keep is None else pair["hit"].isNotNull() & keep(pair["hit"])
         return F.struct(end.alias("at"), F.when(good, F.concat(done["out"], one)).otherwise(done["out"]).alias("out"))
 
-    return F.when(text.rlike(pattern), F.aggregate(pairs, begin, step)["out"]).otherwise(
-        F.array().cast(f"array<{span}>")
-    )
+    def run(done: Column, pairs_of_run: Column) -> Column:
+        found = F.aggregate(pairs_of_run, F.struct(done["at"].alias("at"), none.alias("out")), step)
+        # An array of one element, so that the run is worked out once and used twice.
+        both = F.transform(
+            F.array(found),
+            lambda f: F.struct(f["at"].alias("at"), F.concat(done["runs"], F.array(f["out"])).alias("runs")),
+        )
+        return F.get(both, F.lit(0))
+
+    def in_runs(all_pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(all_pairs), F.lit(RUN))
+        return F.transform(firsts, lambda first: F.slice(all_pairs, first, RUN))
+
+    runs = F.flatten(F.transform(F.array(pairs), in_runs))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{span}>>").alias("runs"))
+    return F.when(text.rlike(pattern), F.flatten(F.aggregate(runs, begin, run)["runs"])).otherwise(none)
 
 
 def known_forms(text: Column) -> tuple[Column, Column, Column]:
