@@ -17,6 +17,7 @@ from daymark.session import ensure_checkpoint_dir
 BITS = 64
 SEED = 42
 NODE_SIZE = 8192
+PART_SIZE = 1 << 20
 LEAF_PAIRS = 32
 FRONTIER = 1 << 16
 SHINGLES_AT_ONCE = 1 << 16
@@ -98,13 +99,16 @@ def close_pairs(left: np.ndarray, right: np.ndarray, budget: int) -> Iterator[tu
         stack.append((children[:, alive], bit - 1))
 
 
-def close_fingerprints(prints: DataFrame, max_bits: int, node_size: int = NODE_SIZE) -> DataFrame:
+def close_fingerprints(
+    prints: DataFrame, max_bits: int, node_size: int = NODE_SIZE, part_size: int = PART_SIZE
+) -> DataFrame:
     """Edges `a`, `b` that connect the `rep` of distinct fingerprints within `max_bits`.
 
     Takes `print` (long, distinct) and `rep` (long). The top of the trie is cut into nodes of about
     `node_size` fingerprints. Each node is joined with itself and with the nodes whose prefix
-    differs in at most `max_bits` bits: their fingerprints visit the lower-numbered node. A task
-    returns no more edges than it has fingerprints, however many of them are close.
+    differs in at most `max_bits` bits: their fingerprints visit the lower-numbered node. Where many
+    fingerprints share their leading bits, a node is split into parts of about `part_size`, joined
+    two at a time. A task returns no more edges than it has fingerprints, however many are close.
     """
     depth = max(0, (prints.count() // node_size).bit_length())
     visits = _masks(depth, max_bits)
@@ -116,20 +120,31 @@ def close_fingerprints(prints: DataFrame, max_bits: int, node_size: int = NODE_S
         .filter("node <= home")
         .select("print", "rep", "node", (F.col("mask") == 0).alias("at_home"))
     )
+    parts = placed.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts"))
+    blocks = (
+        placed.join(parts, "node")
+        .withColumn("part", F.pmod(F.xxhash64("print"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("*", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    )
 
     def join_node(group: pd.DataFrame) -> pd.DataFrame:
         group = group.assign(print=group["print"].to_numpy(np.int64).view(np.uint64)).sort_values("print")
         prints, at_home = group["print"].to_numpy(), group["at_home"].to_numpy(bool)
         reps, rank = np.unique(group["rep"].to_numpy(np.int64), return_inverse=True)
         labels = np.arange(len(reps))
-        residents = np.flatnonzero(at_home)
-        for others in (residents, np.flatnonzero(~at_home)):
-            for i, j in close_pairs(prints[residents], prints[others], max_bits):
-                labels = join_labels(labels, rank[residents[i]], rank[others[j]])
+        low, high = (group["part"] == group["low"]).to_numpy(), (group["part"] == group["high"]).to_numpy()
+        sides = [(low & at_home, high)]
+        if not low.all():  # two parts: visitors in the first also meet residents of the second
+            sides.append((low & ~at_home, high & at_home))
+        for left, right in sides:
+            left, right = np.flatnonzero(left), np.flatnonzero(right)
+            for i, j in close_pairs(prints[left], prints[right], max_bits):
+                labels = join_labels(labels, rank[left[i]], rank[right[j]])
         linked = np.flatnonzero(labels != np.arange(len(reps)))
         return pd.DataFrame({"a": reps[linked], "b": reps[labels[linked]]})
 
-    return placed.groupBy("node").applyInPandas(join_node, "a long, b long")
+    return blocks.groupBy("node", "low", "high").applyInPandas(join_node, "a long, b long")
 
 
 def _masks(depth: int, max_bits: int) -> list[int]:
@@ -139,6 +154,20 @@ def _masks(depth: int, max_bits: int) -> list[int]:
     return sorted(masks)
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Every row's doc_id, a hash of its text, its fingerprint and its group."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), simhash(F.col("text"), shingle_words).alias("print")
+    ).checkpoint()
+    prints = rows.groupBy("print").agg(F.min("doc_id").alias("rep"))
+    components = connected_components(close_fingerprints(prints.filter("rep is not null"), max_bits))
+    groups = prints.join(components, prints["rep"] == components["node"], "left").select(
+        "print", F.coalesce("component_id", "rep").alias("component_id")
+    )
+    return rows.join(groups, "print")
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Group documents that are connected by fingerprints at most `max_bits` apart.
 
@@ -146,22 +175,26 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
     many copies cost no more than one. Returns one row per input row: doc_id, fingerprint (16
     hexadecimal digits) and component_id, the smallest doc_id of the group. Texts without words
     (or NULL) share the fingerprint 0. Rows with a NULL doc_id belong to their fingerprint's group,
-    whose id is NULL if no row of the group has one.
+    whose id is NULL if no row with that fingerprint has one.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("print")).checkpoint()
-    prints = rows.groupBy("print").agg(F.min("doc_id").alias("rep"))
-    components = connected_components(close_fingerprints(prints.filter("rep is not null"), max_bits))
-    groups = prints.join(components, prints["rep"] == components["node"], "left").select(
-        "print", F.coalesce("component_id", "rep").alias("component_id")
-    )
-    return rows.join(groups, "print").select(
+    return _grouped(docs, shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Keep one document of each group of near copies, with all its columns."""
-    kept = near_copies(docs, shingle_words, max_bits).filter("doc_id = component_id")
-    kept = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    """Keep one document of each group of near copies, with all its columns.
+
+    The document with the group's smallest doc_id stays, and where several texts have that id, one
+    of them. Rows with a NULL doc_id stay only if no other row has their fingerprint. Rows that
+    repeat both doc_id and text stay together: drop exact copies first.
+    """
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("print"))
+    kept = (
+        _grouped(docs, shingle_words, max_bits)
+        .filter("doc_id <=> component_id")
+        .groupBy(F.col("doc_id").alias("_kept_id"), unnamed.alias("_unnamed"))
+        .agg(F.min("text_hash").alias("_kept_text"))
+    )
+    same = docs["doc_id"].eqNullSafe(kept["_kept_id"]) & (F.xxhash64(docs["text"]) == kept["_kept_text"])
+    return docs.join(kept, same, "left_semi")
