@@ -33,7 +33,8 @@ def exact_copies(
 
     Returns one row per input row: doc_id, keep_id (the group's smallest doc_id), group_size,
     kept, text_sha256. A NULL text counts as empty. Rows with a NULL doc_id are counted in their
-    group and never kept. Rows that repeat a doc_id and text are all kept or all dropped.
+    group, and kept only if the group has no other rows. Rows that repeat a doc_id and text are
+    all kept or all dropped.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     body = normalised(F.col("text"))
@@ -63,7 +64,7 @@ def exact_copies(
         "doc_id",
         "keep_id",
         "group_size",
-        F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         (F.col("digest") if digest is sha256 else sha256(F.col("body"))).alias("text_sha256"),
     )
 
@@ -75,6 +76,22 @@ def _merge(groups: DataFrame, *keys: str) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """Keep one document of each group of exact copies, with all its columns."""
-    kept = exact_copies(docs).filter("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    """Keep one row of each group of exact copies, with all its columns.
+
+    Where several rows of a group have its smallest doc_id (or all have none), any one of them stays.
+    """
+    kept = (
+        exact_copies(docs)
+        .filter("kept")
+        .groupBy(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .checkpoint()
+    )
+    text = sha256(normalised(docs["text"]))
+    same = docs["doc_id"].eqNullSafe(F.col("_kept_id")) & (text == F.col("_kept_text"))
+    single = docs.join(kept.filter("_rows = 1"), same, "left_semi")
+    tied = kept.filter("_rows > 1")
+    if tied.isEmpty():
+        return single
+    repeats = docs.join(tied, same, "left_semi").withColumn("_kept_text", text)
+    return single.unionAll(repeats.dropDuplicates(["doc_id", "_kept_text"]).drop("_kept_text"))
