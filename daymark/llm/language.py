@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import pandas as pd
@@ -18,7 +17,6 @@ PIECE = 8 * 1024
 LEVEL = 6
 MIN_MARGIN = 0.01
 
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters other than letters say little about a language: all count as a space.
 _LETTERS_ONLY = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -68,7 +66,7 @@ def identify(text: str | None, samples: tuple[tuple[str, bytes], ...]) -> tuple[
     the language with the fewest bytes in total wins, the first in order on a tie. A text that is
     NULL or has no letter is `und` with a likelihood and margin of 0.
     """
-    if not samples or text is None or not _LETTER.search(text):
+    if not samples or text is None or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, 0.0
     plain = _plain(text)
     pieces = [plain[at : at + PIECE] for at in range(0, len(plain), PIECE)]

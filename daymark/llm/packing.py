@@ -105,6 +105,8 @@ def pack_documents(
         F.monotonically_increasing_id().alias("row"), "doc_id", "source", token_ids(F.col("text"), ranks).alias("ids")
     ).write.option("compression", "zstd").parquet(path)
     encoded = spark.read.parquet(path).withColumn("tokens", F.expr("cast(octet_length(ids) / 2 as long)"))
+    # pandas would turn long ids beside a NULL into floats and round them.
+    encoded = encoded.withColumn("unnamed", F.col("doc_id").isNull()).fillna(0, "doc_id")
 
     by_source = encoded.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     largest = by_source.orderBy(F.desc("tokens"), "source").limit(QUEUES - 1).collect()
@@ -126,11 +128,12 @@ def pack_documents(
             columns = [batch[name].to_numpy(np.int64) for name in ("first", "tokens", "queue")]
             pieces = cut_pieces(*columns, totals, rates, window, quantum)
             doc = pieces["doc"].to_numpy()
+            doc_ids = pd.arrays.IntegerArray(batch["doc_id"].to_numpy(np.int64), batch["unnamed"].to_numpy(bool))
             ids = [np.frombuffer(raw, "<u2").astype("<i4") for raw in batch["ids"]]
             cut = [ids[d][s : s + n] for d, s, n in zip(doc, pieces["start"], pieces["length"])]
             yield pd.DataFrame(
                 {
-                    "doc_id": batch["doc_id"].array[doc],
+                    "doc_id": doc_ids[doc],
                     "source": batch["source"].array[doc],
                     "start": pieces["start"].to_numpy(),
                     "length": pieces["length"].to_numpy(),

@@ -117,10 +117,14 @@ def _repeated(rows: DataFrame, earlier_only: bool) -> DataFrame:
 
 
 def full_repeats(rows: DataFrame) -> DataFrame:
-    """`doc_id` of the documents whose words are, from first to last, those of an earlier one."""
+    """`doc_id` of the documents whose words are, from first to last, those of an earlier one.
+
+    Where rows share a doc_id, every one of them must repeat an earlier document.
+    """
     digests = rows.select("doc_id", F.sha2(F.trim(normalised(F.col("text"))), 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    return digests.join(firsts, "digest").filter("first < doc_id").select("doc_id").distinct()
+    judged = digests.join(firsts, "digest").groupBy("doc_id").agg(F.bool_and(F.expr("first < doc_id")).alias("repeats"))
+    return judged.filter("repeats").select("doc_id")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:

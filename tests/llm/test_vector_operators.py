@@ -49,7 +49,8 @@ def test_fingerprints():
     assert simhash.fingerprint(" ".join(words), 3) == bits
 
 
-def test_close_fingerprints(spark):
+@pytest.mark.parametrize("part_size", [simhash.PART_SIZE, 40])
+def test_close_fingerprints(spark, part_size):
     pick = np.random.default_rng(4)
     made = [0, 1]
     for base in pick.integers(0, 2**63, 25).tolist():
@@ -58,7 +59,7 @@ def test_close_fingerprints(spark):
             made.append(base ^ sum({1 << bit for bit in flips}))
     prints = pick.permutation(np.unique(np.array(made, np.uint64)))
     table = pd.DataFrame({"print": prints.view(np.int64), "rep": np.arange(len(prints))})
-    edges = simhash.close_fingerprints(spark.createDataFrame(table), max_bits=2, node_size=50)
+    edges = simhash.close_fingerprints(spark.createDataFrame(table), max_bits=2, node_size=50, part_size=part_size)
     found = dict(map(tuple, components.connected_components(edges).collect()))
     near = np.argwhere(np.bitwise_count(prints[:, None] ^ prints[None]) <= 2).tolist()
     assert [found.get(i, i) for i in range(len(prints))] == smallest_connected(len(prints), near)
@@ -69,6 +70,10 @@ def test_near_copies_of_odd_texts(spark):
     rows = {(row["doc_id"], row["component_id"]) for row in simhash.near_copies(docs).collect()}
     assert rows == {(3, 2), (2, 2), (9, 7), (7, 7), (None, 7), (1, 1)}
     assert simhash.near_copies(docs.limit(0)).count() == 0
+    more = docs.unionAll(spark.createDataFrame([(None, "only here"), (1, "another text"), (7, "q r s")], docs.schema))
+    kept = {tuple(row) for row in simhash.drop_near_copies(more).collect()}
+    assert {(2, ""), (7, "A b  C d"), (None, "only here")} <= kept and not {(3, None), (9, "a b c d")} & kept
+    assert simhash.drop_near_copies(docs.limit(0)).count() == 0
 
 
 def test_close_vectors(spark, monkeypatch):
@@ -120,7 +125,9 @@ def test_packing_round_trip(spark, ranks, targets):
     pick = random.Random(6)
     rows = [(i, "word " * pick.randrange(90), f"s{pick.choice([1, 1, 1, 2, 3])}") for i in range(300)]
     rows += [(300, None, None), (301, "", "s1"), (302, "long " * 5000, "s2"), (7, "a repeated id", "s1")]
+    rows += [(None, "no id", "s1"), (2**62 + 1, "a large id", "s1")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {row["doc_id"] for row in packing.pack_documents(docs, ranks).collect()} == {row[0] for row in rows}
     pieces = packing.pack_documents(docs, ranks, targets, window=128, quantum=32).toPandas()
     encode = tokens.encoder(ranks)
     pieces = pieces.sort_values(["sequence_id", "offset"])
@@ -129,7 +136,7 @@ def test_packing_round_trip(spark, ranks, targets):
     running = pieces.groupby("sequence_id")["length"].cumsum() - pieces["length"]
     assert (running == pieces["offset"]).all()
     for doc_id, text, _ in rows:
-        if doc_id != 7:
+        if doc_id is not None and doc_id < 2**53 and doc_id != 7:
             own = pieces[pieces["doc_id"] == doc_id].sort_values("start")
             assert [i for part in own["ids"] for i in part] == [*encode(text or ""), tokens.END_OF_TEXT]
     if targets is None:  # no source is ever more than two turns from its share
