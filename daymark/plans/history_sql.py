@@ -110,3 +110,29 @@ SELECT *, coalesce(
 ) AS consistent
 FROM counted
 """
+
+REPORT_DAY_REVISIONS_SQL = """
+WITH runs AS (
+    SELECT DISTINCT report_name, run_id, run_seq, start_time, end_time FROM report_runs
+    WHERE status = 'Done' AND run_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL
+), days AS (
+    SELECT *, unnest(generate_series(date_trunc('day', start_time), end_time, INTERVAL 1 DAY)) AS midnight FROM runs
+), covered AS (
+    SELECT DISTINCT report_name, run_id, run_seq, end_time, CAST(midnight AS DATE) AS report_date
+    FROM days WHERE midnight < end_time
+), shown AS (
+    SELECT c.*, coalesce(sum(m.count_of_payments), 0) AS payments, coalesce(sum(m.transaction_amount_usd), 0) AS amount
+    FROM covered c LEFT JOIN kpi_mart m
+        ON m.report_name = c.report_name AND m.run_id = c.run_id AND CAST(m.create_timestamp AS DATE) = c.report_date
+    GROUP BY ALL
+), compared AS (
+    SELECT *, row_number() OVER day AS nth,
+        row_number() OVER day > 1 AND (payments <> lag(payments) OVER day OR amount <> lag(amount) OVER day) AS revised
+    FROM shown WINDOW day AS (PARTITION BY report_name, report_date ORDER BY run_seq, run_id, end_time)
+)
+SELECT report_name, report_date, count(DISTINCT run_id) AS runs,
+    CAST(min_by(payments, nth) AS BIGINT) AS first_payments, CAST(max_by(payments, nth) AS BIGINT) AS latest_payments,
+    CAST(min_by(amount, nth) AS DECIMAL(28, 2)) AS first_amount, CAST(max_by(amount, nth) AS DECIMAL(28, 2)) AS latest_amount,
+    count(*) FILTER (WHERE revised) AS revisions, max_by(end_time, nth) FILTER (WHERE revised) AS last_revised
+FROM compared GROUP BY report_name, report_date
+"""

@@ -59,8 +59,6 @@ def restatement_impact(spark: SparkSession, tables_dir: str, spec: ReportSpec =
     Days the run would empty and days it would add both appear; `changed` marks the days
     whose payments or amount the run restates.
     """
-    from daymark.plans.report import report_rows
-
     window = scheduled_window(spark, tables_dir, spec)
     mart = read_named(spark, tables_dir, "kpi_mart").where(F.col("report_name") == spec.report_name)
     shown = visible_rows(mart, read_named(spark, tables_dir, "report_runs")).where(

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from daymark.functions.clocks import ts_lit, utc_date
+from daymark.functions.clocks import ts_lit
 from daymark.operators.aggregate import kpi_aggregate
 from daymark.operators.enrich import BROADCAST_ROW_LIMIT, attach_side_measures, enrich_left, loss_measures
 from daymark.operators.filters import filter_event_types
 from daymark.plans.config import ReportSpec
-from daymark.plans.extract import INGEST_DATE, restate_window
+from daymark.plans.extract import restate_window
+from daymark.plans.layout import write_by_day
 from daymark.plans.window import RefreshWindow
-from daymark.schemas import DIMENSIONS, KPI_MART, MART_COLUMNS
+from daymark.schemas import DIMENSIONS, KPI_MART
 from daymark.session import ensure_checkpoint_dir, scratch_dir
 from daymark.sources.tables import EventSources
 
@@ -38,18 +38,7 @@ def prepare_sources(sources: EventSources, spec: ReportSpec, folder: str | None
     spark = sources.events.sparkSession
     ensure_checkpoint_dir(spark)
     folder = folder or scratch_dir(spark, "prepared-events")
-    narrowed = filter_event_types(sources.events, spec.event_types).withColumn(
-        INGEST_DATE, utc_date(F.col("ingested_at"))
-    )
-    (
-        narrowed.repartitionByRange(INGEST_DATE, "ingested_at")
-        .write.mode("errorifexists")
-        .partitionBy(INGEST_DATE)
-        .parquet(f"{folder}/events")
-    )
-    fields = [f for f in sources.events.schema.fields if f.name != INGEST_DATE]
-    schema = T.StructType(fields + [T.StructField(INGEST_DATE, T.DateType())])
-    events = spark.read.schema(schema).parquet(f"{folder}/events")
+    events = write_by_day(filter_event_types(sources.events, spec.event_types), f"{folder}/events")
     measures = loss_measures(sources.loss_cases, spec.loss_types).checkpoint(eager=True)
     fits = sources.lookup.where(F.col("lookup_key").isNotNull()).count() <= BROADCAST_ROW_LIMIT
     return EventSources(events, sources.lookup, sources.loss_cases, measures=measures, lookup_fits_broadcast=fits)
@@ -80,6 +69,3 @@ def align_to_mart(rows: DataFrame) -> DataFrame:
             for f in KPI_MART.fields
         ]
     )
-
-
-MART_ORDER = MART_COLUMNS

@@ -8,6 +8,7 @@ input tables are never modified. The returned DataFrames read back what the runs
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from daymark.plans.report import align_to_mart, prepare_sources
 from daymark.plans.steps import channel_daily_kpi_frame, scheduled_window
 from daymark.plans.store import DONE, MartStore, delete_report_tail, visible_rows
 from daymark.session import scratch_dir
+from daymark.sources.routing import resolve_dataset
 from daymark.sources.tables import EventSources, read_named, table_path
 
 # First-load start of the pilot report, which has never succeeded.
@@ -239,3 +241,38 @@ def mart_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     compacted = store.compact()
     return compacted.stored_rows()
 
+
+def mart_compaction_then_refresh(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
+    """What readers see after the mart is compacted and the daily run then refreshes it."""
+    store = adopted_store(spark, tables_dir, "compaction-refresh").compact()
+    refresh_report(store, EventSources.from_dir(spark, tables_dir), spec, SCHEDULED_AS_OF)
+    return store.visible_rows()
+
+
+# ---- runs per environment ---------------------------------------------------------------
+@dataclass(frozen=True)
+class Environment:
+    """Where the jobs of one environment read their tables and keep their mart and run log."""
+
+    name: str
+    tables_dir: str
+    store_root: str
+
+
+def refresh_for_project(
+    spark: SparkSession,
+    project_id: str,
+    dev: Environment,
+    prod: Environment,
+    spec: ReportSpec = DAILY_KPI,
+    as_of: dt.datetime = SCHEDULED_AS_OF,
+    initial_start: dt.datetime | None = None,
+) -> DataFrame:
+    """Refresh the report in the environment a cloud project id selects; returns the run's rows.
+
+    The other environment is neither read nor written. An id without an environment raises first.
+    """
+    chosen = resolve_dataset(project_id, dev, prod)
+    store = MartStore.open(spark, chosen.store_root)
+    result = refresh_report(store, EventSources.from_dir(spark, chosen.tables_dir), spec, as_of, initial_start)
+    return store.run_rows(result.report_name, result.run_id).select(F.lit(chosen.name).alias("environment"), "*")

@@ -99,6 +99,8 @@ REPLACE_WINDOW_SQL = union_all(survivors_sql("daily_kpi_report", "2025-08-31", F
 
 KPI_REFRESH_CRASH_RESTART_SQL = REPLACE_WINDOW_SQL
 
+MART_COMPACTION_THEN_REFRESH_SQL = REPLACE_WINDOW_SQL
+
 KPI_REFRESH_EMPTY_SOURCE_SQL = survivors_sql("daily_kpi_report", "2025-08-31", True)
 
 KPI_REFRESH_RERUN_SAME_DAY_SQL = union_all(

@@ -194,3 +194,7 @@ SELECT report_name, last_success,
        CASE WHEN status = 'ok' THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' END AS window_end,
        status
 FROM classified"""
+
+EVENT_STORE_DAY_LAYOUT_SQL = (
+    "SELECT *, CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date FROM (" + PAYMENT_EVENTS_TYPED_READ_SQL + ")"
+)

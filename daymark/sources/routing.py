@@ -31,7 +31,7 @@ def env_routed_projects(projects: DataFrame) -> DataFrame:
     )
 
 
-def resolve_dataset(project_id: str, dev_dataset: str, prod_dataset: str) -> str:
+def resolve_dataset[T](project_id: str, dev_dataset: T, prod_dataset: T) -> T:
     """Dataset a job running in `project_id` reads or writes; raises on an id too short to route."""
     parts = project_id.split("-")
     if len(parts) <= ENV_TOKEN_INDEX:

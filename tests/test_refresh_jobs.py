@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from daymark.functions.clocks import instant
 from daymark.plans import runs, runs_sql
+from daymark.plans.store import MartStore
+from daymark.session import scratch_dir
 from tests.compare import assert_same_rows, duckdb_over
 
 CASES = [
@@ -18,6 +21,7 @@ CASES = [
     ("kpi_refresh_crash_restart", runs.kpi_refresh_crash_restart, runs_sql.KPI_REFRESH_CRASH_RESTART_SQL),
     ("kpi_refresh_empty_source", runs.kpi_refresh_empty_source, runs_sql.KPI_REFRESH_EMPTY_SOURCE_SQL),
     ("kpi_refresh_rerun_same_day", runs.kpi_refresh_rerun_same_day, runs_sql.KPI_REFRESH_RERUN_SAME_DAY_SQL),
+    ("mart_compaction_then_refresh", runs.mart_compaction_then_refresh, runs_sql.MART_COMPACTION_THEN_REFRESH_SQL),
 ]
 
 
@@ -61,3 +65,17 @@ def test_multi_report_runs_have_their_own_ids(spark, sf001):
     df = runs.multi_report_refresh(spark, sf001)
     pairs = df.groupBy("report_name").agg(F.count_distinct("run_id").alias("n")).collect()
     assert sorted((r[0], r[1]) for r in pairs) == [("channel_mix_report", 1), ("daily_kpi_report", 1)]
+
+
+def test_project_id_selects_the_environment(spark, sf0001):
+    dev, prod = (
+        runs.Environment(name, sf0001, MartStore.create(spark, scratch_dir(spark, f"{name}-mart")).root)
+        for name in ("dev", "prod")
+    )
+    start = instant("2025-12-01")
+    written = runs.refresh_for_project(spark, "acme-1-mart-dev-eu", dev, prod, initial_start=start)
+    assert [row[0] for row in written.select("environment").distinct().collect()] == ["dev"]
+    assert MartStore.open(spark, dev.store_root).visible_rows().count() == written.count()
+    assert MartStore.open(spark, prod.store_root).log().isEmpty()
+    with pytest.raises(ValueError, match="no environment"):
+        runs.refresh_for_project(spark, "acme-mart-dev", dev, prod, initial_start=start)
