@@ -27,10 +27,13 @@ def levels(window: int) -> list[int]:
     return lengths
 
 
-def window_hashes(words: list[bytes], length: int) -> np.ndarray:
-    """64-bit hash of every run of `length` consecutive words."""
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    count = max(0, len(words) - length + 1)
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """64-bit hash of every run of `length` consecutive words, from the words' hashes."""
+    count = max(0, len(hashes) - length + 1)
     runs = np.zeros(count, np.uint64)
     for at in range(length if count else 0):
         runs = runs * _STEP + hashes[at : at + count]
@@ -39,24 +42,24 @@ def window_hashes(words: list[bytes], length: int) -> np.ndarray:
     return runs ^ (runs >> np.uint64(31))
 
 
-def anchors(words: list[bytes], length: int, window: int) -> np.ndarray:
+def anchors(hashes: np.ndarray, length: int, window: int) -> np.ndarray:
     """For every run of `window` words, the least hash of the runs of `length` words inside it.
 
     Equal windows have equal anchors, and neighbouring windows mostly share theirs, so a window
     needs a look only if its anchor occurs elsewhere. At the full length it is the window's hash.
     """
-    runs = window_hashes(words, length)
-    count = max(0, len(words) - window + 1)
+    runs = window_hashes(hashes, length)
+    count = max(0, len(hashes) - window + 1)
     least = runs[:count].copy()
     for at in range(1, window - length + 1):
         np.minimum(least, runs[at : at + count], out=least)
     return least
 
 
-def covered(words: list[bytes], window: int, repeated: np.ndarray) -> np.ndarray:
+def covered(hashes: np.ndarray, window: int, repeated: np.ndarray) -> np.ndarray:
     """Mark the words inside any window whose hash is in `repeated`."""
-    starts = np.flatnonzero(np.isin(window_hashes(words, window), repeated))
-    change = np.zeros(len(words) + 1, np.int64)
+    starts = np.flatnonzero(np.isin(window_hashes(hashes, window), repeated))
+    change = np.zeros(len(hashes) + 1, np.int64)
     np.add.at(change, starts, 1)
     np.add.at(change, starts + window, -1)
     return change.cumsum()[:-1] > 0
@@ -81,7 +84,7 @@ def _candidates(length: int, before: int | None, window: int) -> Callable:
         for batch in batches:
             found, ids = [], []
             for doc_id, text, repeated in zip(batch["doc_id"], batch["text"], batch["repeated"]):
-                words = _words(text)
+                words = word_hashes(_words(text))
                 hashes = anchors(words, length, window)
                 if before is not None:
                     hashes = hashes[np.isin(anchors(words, before, window), _unsigned(repeated))]
@@ -162,7 +165,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 elif repeated is None:
                     gone = np.zeros(len(words), bool)
                 else:
-                    gone = covered(words, window, _unsigned(repeated))
+                    gone = covered(word_hashes(words), window, _unsigned(repeated))
                 kept = b" ".join([word for word, out in zip(words, gone.tolist()) if not out])
                 rows.append((doc_id, len(words), int(gone.sum()), kept.decode("utf-8")))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "text"])
