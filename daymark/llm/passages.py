@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.llm.exact_copies import normalised
+from daymark.session import ensure_checkpoint_dir
 
 WINDOW = 13
 FIRST_LENGTH = 8  # the first level's windows have at most this many words
@@ -124,7 +125,9 @@ def full_repeats(rows: DataFrame) -> DataFrame:
 
     Where rows share a doc_id, every one of them must repeat an earlier document.
     """
-    digests = rows.select("doc_id", F.sha2(F.trim(normalised(F.col("text"))), 256).alias("digest"))
+    ensure_checkpoint_dir(rows.sparkSession)
+    # Used twice: the digests are stored, so that the texts are read once.
+    digests = rows.select("doc_id", F.sha2(F.trim(normalised(F.col("text"))), 256).alias("digest")).checkpoint()
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     judged = digests.join(firsts, "digest").groupBy("doc_id").agg(F.bool_and(F.expr("first < doc_id")).alias("repeats"))
     return judged.filter("repeats").select("doc_id")
