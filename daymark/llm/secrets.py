@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from math import log
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ASSIGNED = (
@@ -17,15 +18,35 @@ KINDS = ("assign", "access", "hex", "random")
 
 # Strings the character models judge: as long as common keys, and letters, digits, + / _ = - only.
 CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
+SEPARATOR = "[=/_-]"
+ORDINARY = r"\b(?:[A-Za-z]{12,}|[0-9]{4,})\b"  # long words and plain numbers
+ALPHABETS = (
+    digits + "abcdef",
+    digits + "ABCDEF",
+    digits + ascii_lowercase,
+    digits + ascii_uppercase,
+    "234567" + ascii_uppercase,
+    digits + ascii_letters,
+    digits + ascii_letters + "+/",
+    digits + ascii_letters + "-_",
+)
+KEY_LENGTH = 32
 FIRST_CHAR, CHARS = 33, 94  # printable ASCII, from "!"
 SAMPLES = 50_000
 RUN = 1000
 MIN_RATIO = 12.0
 
 
-def _found(text: Column, pattern: str, kind: int, keep: Callable[[Column], Column] | None = None) -> Column:
+def _found(
+    text: Column,
+    pattern: str,
+    kind: int,
+    keep: Callable[[Column], Column] | None = None,
+    within: Callable[[Column], Column] | None = None,
+) -> Column:
     """Array of (start, kind, end) of a pattern's matches, in code points, for those `keep` accepts.
 
+    `within` gives the (start, end) of the spans inside a match that count instead of all of it.
     A match starts where the text between the matches before it and those matches end. Spans are
     gathered in runs of RUN matches, since adding to an array copies it: a text may have millions.
     """
@@ -38,9 +59,14 @@ def _found(text: Column, pattern: str, kind: int, keep: Callable[[Column], Colum
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["hit"]), F.lit(0))
-        one = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")).cast(span))
+        if within is None:
+            new = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")).cast(span))
+        else:
+            new = F.transform(
+                within(pair["hit"]), lambda s: F.struct(start + s["start"], F.lit(kind), start + s["end"]).cast(span)
+            )
         good = pair["hit"].isNotNull() if keep is None else pair["hit"].isNotNull() & keep(pair["hit"])
-        return F.struct(end.alias("at"), F.when(good, F.concat(done["out"], one)).otherwise(done["out"]).alias("out"))
+        return F.struct(end.alias("at"), F.when(good, F.concat(done["out"], new)).otherwise(done["out"]).alias("out"))
 
     def run(done: Column, pairs_of_run: Column) -> Column:
         found = F.aggregate(pairs_of_run, F.struct(done["at"].alias("at"), none.alias("out")), step)
@@ -69,32 +95,44 @@ def known_forms(text: Column) -> tuple[Column, Column, Column]:
     )
 
 
+def random_keys(spark: SparkSession, count: int) -> DataFrame:
+    """`value`: `count` random strings, the same in every run, over each of ALPHABETS in turn."""
+    alphabet = F.get(F.array(*map(F.lit, ALPHABETS)), (F.col("id") % len(ALPHABETS)).cast("int"))
+    chars = F.transform(
+        F.sequence(F.lit(1), F.lit(KEY_LENGTH)),
+        lambda i: F.substr("alphabet", (F.pmod(F.xxhash64("id", i), F.length("alphabet")) + 1).cast("int"), F.lit(1)),
+    )
+    return spark.range(count).withColumn("alphabet", alphabet).select(F.array_join(chars, "").alias("value"))
+
+
 def labelled_strings(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
-    """Labelled samples from the documents: values of known credentials, and ordinary long strings.
+    """Labelled samples: credentials and random keys, and the documents' long words and numbers.
 
-    Returns `value` and `is_random`, at most `samples` distinct strings of either label, chosen by
-    their hash so that every document can contribute. Ordinary strings hold no digit, so that
+    Returns `value` and `is_random`. Random are at most `samples` distinct values of known
+    credentials, chosen by their hash so that every document can contribute, and `samples` random
+    keys, since the known forms are mostly hexadecimal and say little about other keys. Ordinary
+    are all distinct long words and plain numbers; none mixes letters and digits, so that
     credentials without a known form do not teach the model what is ordinary.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-
-    def distinct(values: Column, is_random: bool) -> DataFrame:
-        return (
-            docs.select(F.explode(values).alias("value"))
-            .filter(F.col("value").rlike("^[!-~]{12,}$"))
-            .filter(F.lit(True) if is_random else ~F.col("value").rlike("[0-9]"))
-            .distinct()
-            .orderBy(F.xxhash64("value"), "value")
-            .limit(samples)
-            .withColumn("is_random", F.lit(is_random))
-        )
-
-    known = F.concat(
+    forms = F.concat(
         F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(2)),
         F.regexp_extract_all(text, F.lit(ACCESS_KEY), F.lit(0)),
         F.regexp_extract_all(text, F.lit(HEX_RUN), F.lit(0)),
     )
-    return distinct(known, True).unionAll(distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), False))
+    known = (
+        docs.select(F.explode(forms).alias("value"))
+        .filter(F.col("value").rlike("^[!-~]{12,}$"))
+        .distinct()
+        .orderBy(F.xxhash64("value"), "value")
+        .limit(samples)
+    )
+    ordinary = docs.select(F.explode(F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0))).alias("value")).distinct()
+    return (
+        known.unionAll(random_keys(docs.sparkSession, samples))
+        .withColumn("is_random", F.lit(True))
+        .unionAll(ordinary.withColumn("is_random", F.lit(False)))
+    )
 
 
 def character_ratios(labelled: DataFrame) -> list[float]:
@@ -130,11 +168,15 @@ def _code(char: Column) -> Column:
 
 
 def random_strings(text: Column, ratios: list[float], min_ratio: float = MIN_RATIO) -> Column:
-    """Spans of the long strings whose characters fit the random model better by `min_ratio` nats."""
+    """Spans in long strings whose characters fit the random model better by `min_ratio` nats.
+
+    The parts between separators are scored one by one, so that a name or path beside a key does not
+    outweigh it. Neighbouring parts are one span while their sum grows, since keys can hold separators.
+    """
     table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in ratios)), ",").cast("array<double>")
 
-    def ratio(hit: Column) -> Column:
-        codes = F.transform(F.split(hit, ""), _code)
+    def ratio(part: Column) -> Column:
+        codes = F.transform(F.split(part, ""), _code)
         begin = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum"))
 
         def step(done: Column, code: Column) -> Column:
@@ -143,7 +185,37 @@ def random_strings(text: Column, ratios: list[float], min_ratio: float = MIN_RAT
 
         return F.aggregate(codes, begin, step)["sum"]
 
-    return _found(text, CANDIDATE, 3, lambda hit: ratio(hit) >= min_ratio)
+    def step(done: Column, part: Column) -> Column:
+        total = done["sum"] + part["ratio"]
+        end = done["at"] + part["length"]
+        # A span ends at its best sum, once the parts after it use that up or lose `min_ratio` of it.
+        over = (total <= 0) | (done["best"] - total >= min_ratio)
+        span = F.array(F.struct(done["start"].alias("start"), done["end"].alias("end")))
+        return F.struct(
+            (end + 1).alias("at"),
+            F.when(over, 0.0).otherwise(total).alias("sum"),
+            F.when(over, 0.0).otherwise(F.greatest(total, done["best"])).alias("best"),
+            F.when(done["sum"] == 0, done["at"]).otherwise(done["start"]).alias("start"),
+            F.when(total >= done["best"], end).otherwise(done["end"]).alias("end"),
+            F.when(over & (done["best"] >= min_ratio), F.concat(done["out"], span)).otherwise(done["out"]).alias("out"),
+        )
+
+    def random_parts(hit: Column) -> Column:
+        parts = F.transform(
+            F.split(hit, SEPARATOR, -1), lambda part: F.struct(F.length(part).alias("length"), ratio(part).alias("ratio"))
+        )
+        last = F.array(F.struct(F.lit(0).alias("length"), F.lit(float("-inf")).alias("ratio")))
+        begin = F.struct(
+            F.lit(0).alias("at"),
+            F.lit(0.0).alias("sum"),
+            F.lit(0.0).alias("best"),
+            F.lit(0).alias("start"),
+            F.lit(0).alias("end"),
+            F.array().cast("array<struct<start:int,end:int>>").alias("out"),
+        )
+        return F.aggregate(F.concat(parts, last), begin, step)["out"]
+
+    return _found(text, CANDIDATE, 3, within=random_parts)
 
 
 def _joined(spans: Column) -> Column:
