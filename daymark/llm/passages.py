@@ -95,6 +95,10 @@ def _candidates(length: int, before: int | None, window: int) -> Callable:
             hashes, docs = np.concatenate(found), np.concatenate(ids)
             order = np.lexsort((docs, hashes))
             hashes, docs = hashes[order], docs[order]
+            # Rows that share a doc_id are one document: its hashes count once.
+            other = np.ones(len(hashes), bool)
+            other[1:] = (hashes[1:] != hashes[:-1]) | (docs[1:] != docs[:-1])
+            hashes, docs = hashes[other], docs[other]
             again = np.zeros(len(hashes), bool)
             again[1:] = hashes[1:] == hashes[:-1]
             settled = again.copy()
