@@ -35,13 +35,18 @@ def language_samples(
     Rows with a NULL text or language, or without a letter, teach nothing.
     """
     share = sample_bytes * 4 // sample_texts
-    first = Window.partitionBy("lang").orderBy("drawn", "text")
-    drawn = (
-        labelled.select("lang", F.substring("text", 1, share).alias("text"), F.xxhash64("text").alias("drawn"))
-        .filter("lang is not null and text rlike '\\\\p{L}'")
+    first = Window.partitionBy("lang").orderBy("drawn")
+    usable = labelled.select(
+        "lang", F.substring("text", 1, share).alias("text"), F.xxhash64("text").alias("drawn")
+    ).filter("lang is not null and text rlike '\\\\p{L}'")
+    # Copies are dropped by their hash alone, so that only the texts that are drawn are moved.
+    places = (
+        usable.select("lang", "drawn")
+        .distinct()
         .withColumn("nth", F.row_number().over(first))
         .filter(F.col("nth") <= sample_texts)
     )
+    drawn = usable.join(F.broadcast(places), ["lang", "drawn"]).select("lang", "nth", "text").distinct()
     samples: dict[str, bytes] = {}
     for lang, text in drawn.orderBy("lang", "nth").select("lang", "text").collect():
         samples[lang] = (samples.get(lang, b"") + b" " + _plain(text))[:sample_bytes]
