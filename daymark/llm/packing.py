@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.llm.running import running_total
-from daymark.llm.tokens import token_ids
+from daymark.llm.tokens import Vocabulary, token_ids
 from daymark.session import scratch_dir
 
 WINDOW = 2048
@@ -77,7 +77,7 @@ def cut_pieces(
 
 def pack_documents(
     docs: DataFrame,
-    ranks: dict[bytes, int],
+    vocabulary: Vocabulary,
     targets: dict[str, float] | None = None,
     window: int = WINDOW,
     quantum: int = QUANTUM,
@@ -102,7 +102,10 @@ def pack_documents(
     spark = docs.sparkSession
     path = scratch_dir(spark, "token-ids")
     docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source", token_ids(F.col("text"), ranks).alias("ids")
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        "source",
+        token_ids(F.col("text"), vocabulary).alias("ids"),
     ).write.option("compression", "zstd").parquet(path)
     encoded = spark.read.parquet(path).withColumn("tokens", F.expr("cast(octet_length(ids) / 2 as long)"))
     # pandas would turn long ids beside a NULL into floats and round them.

@@ -102,9 +102,9 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "lang", "source", mixing.word_count(F.col("text")).alias("words"), "mix_epoch")
 
 
-def vocabulary() -> dict[bytes, int]:
+def vocabulary() -> tokens.Vocabulary:
     """The vocabulary byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
-    return tokens.byte_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

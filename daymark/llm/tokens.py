@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import pandas as pd
 import tiktoken
@@ -17,40 +19,53 @@ PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|
 END_OF_TEXT = 1
 
 
-def byte_ranks(path: str) -> dict[bytes, int]:
-    """Read a byte-level BPE vocabulary (tokenizers JSON) as token bytes to id.
+class Vocabulary(NamedTuple):
+    """Ids of the tokens that are merged from bytes, and of added tokens, found in a text as a whole."""
+
+    ranks: dict[bytes, int]
+    added: dict[str, int]
+
+
+def read_vocabulary(path: str) -> Vocabulary:
+    """Read a byte-level BPE vocabulary (tokenizers JSON).
 
     Such files write each byte as one character: printable ones as themselves, the others as the
-    characters from U+0100 on. Special tokens are left out: their strings are ordinary text.
+    characters from U+0100 on. Raises ValueError for added tokens that take in the spaces beside
+    them or match whole words only.
     """
     with open(path, encoding="utf-8") as file:
         vocabulary = json.load(file)
-    special = {token["content"] for token in vocabulary["added_tokens"]}
+    if any(token[rule] for token in vocabulary["added_tokens"] for rule in ("lstrip", "rstrip", "single_word")):
+        raise ValueError("added tokens must match their own characters anywhere")
+    added = {token["content"]: token["id"] for token in vocabulary["added_tokens"]}
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [byte for byte in range(256) if byte not in shown]
     byte_of = {chr(byte): byte for byte in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
-    return {
+    ranks = {
         bytes(byte_of[char] for char in token): number
         for token, number in vocabulary["model"]["vocab"].items()
-        if token not in special
+        if token not in added
     }
+    return Vocabulary(ranks, added)
 
 
-def encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
-    return tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+def encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
+    ranks, added = vocabulary
+    encoding = tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=added)
+    return partial(encoding.encode, allowed_special="all")
 
 
-def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
+def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
     """Ids of the whole text and the end-of-text id, as unsigned 16-bit little-endian integers.
 
     A NULL text counts as empty. The vocabulary is sent to the tasks, which need no file.
     """
-    if max(ranks.values(), default=0) >= 1 << 16:
+    if max([*vocabulary.ranks.values(), *vocabulary.added.values()], default=0) >= 1 << 16:
         raise ValueError("the vocabulary has ids that do not fit 16 bits")
 
     @pandas_udf("binary")
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = encoder(ranks)
+        encode = encoder(vocabulary)
         for texts in batches:
             yield texts.map(lambda text: array("H", [*encode(text or ""), END_OF_TEXT]).tobytes())
 

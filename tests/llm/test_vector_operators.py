@@ -100,18 +100,17 @@ def test_close_vectors(spark, monkeypatch):
 
 
 @pytest.fixture(scope="module")
-def ranks():
+def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
-    return tokens.byte_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def test_token_ids_equal_the_tokenizer(ranks):
+def test_token_ids_equal_the_tokenizer(vocabulary):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
-    encode = tokens.encoder(ranks)
+    encode = tokens.encoder(vocabulary)
     pick = random.Random(8)
     parts = ["a", " ", "  ", "\n", "\t", "é", "ß", "'ll", "'S", "12", "<|endoftext|>", "日本", "🙂", " ", "word", "!?"]
     for _ in range(500):
@@ -121,15 +120,15 @@ def test_token_ids_equal_the_tokenizer(ranks):
 
 
 @pytest.mark.parametrize("targets", [None, {"s1": 3.0, "s2": 1.0}])
-def test_packing_round_trip(spark, ranks, targets):
+def test_packing_round_trip(spark, vocabulary, targets):
     pick = random.Random(6)
     rows = [(i, "word " * pick.randrange(90), f"s{pick.choice([1, 1, 1, 2, 3])}") for i in range(300)]
     rows += [(300, None, None), (301, "", "s1"), (302, "long " * 5000, "s2"), (7, "a repeated id", "s1")]
     rows += [(None, "no id", "s1"), (2**62 + 1, "a large id", "s1")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    assert {row["doc_id"] for row in packing.pack_documents(docs, ranks).collect()} == {row[0] for row in rows}
-    pieces = packing.pack_documents(docs, ranks, targets, window=128, quantum=32).toPandas()
-    encode = tokens.encoder(ranks)
+    assert {row["doc_id"] for row in packing.pack_documents(docs, vocabulary).collect()} == {row[0] for row in rows}
+    pieces = packing.pack_documents(docs, vocabulary, targets, window=128, quantum=32).toPandas()
+    encode = tokens.encoder(vocabulary)
     pieces = pieces.sort_values(["sequence_id", "offset"])
     sizes = pieces.groupby("sequence_id")["length"].sum()
     assert sizes.index.tolist() == list(range(len(sizes))) and (sizes[:-1] == 128).all()
@@ -143,7 +142,7 @@ def test_packing_round_trip(spark, ranks, targets):
         share = pieces.groupby("source")["length"].sum() / pieces["length"].sum()
         taken = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0).cumsum()
         assert (taken.sub(np.outer(sizes.cumsum(), share)).abs() <= 3 * 32).all().all()
-    assert packing.pack_documents(docs.limit(0), ranks).count() == 0
+    assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
 
 
 def test_quality_model(spark):
