@@ -89,7 +89,8 @@ def pack_documents(
     served in turns of `quantum` tokens by deficit: sequences hold the sources in proportion to
     `targets` (by default their share of all tokens, so that no queue runs dry early), and a
     source's shortfall carries over to the next sequence. Queues that run dry leave their share
-    to the others. The QUEUES - 1 largest sources have their own queue, the rest share one.
+    to the others. Every source with a target has its own queue, and so have the largest others up
+    to QUEUES - 1 in all; the rest share one.
 
     Returns one row per piece: doc_id, source, start (the document's ids before it), length,
     ids_crc32 (of its ids as 32-bit little-endian integers), doc_tokens, sequence_id, offset, ids
@@ -112,7 +113,12 @@ def pack_documents(
     encoded = encoded.withColumn("unnamed", F.col("doc_id").isNull()).fillna(0, "doc_id")
 
     by_source = encoded.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    largest = by_source.orderBy(F.desc("tokens"), "source").limit(QUEUES - 1).collect()
+    named = targets or {}
+    is_named = F.when(F.col("source").isNull(), None in named).otherwise(
+        F.col("source").isin([source for source in named if source is not None])
+    )
+    own = max(QUEUES - 1, len(named))
+    largest = by_source.orderBy(F.desc(is_named), F.desc("tokens"), "source").limit(own).collect()
     everything = encoded.agg(F.sum("tokens")).first()[0] or 0
     totals = [row["tokens"] for row in largest] + [everything - sum(row["tokens"] for row in largest)]
     shares = [float(total) for total in totals]
@@ -120,9 +126,11 @@ def pack_documents(
         shares = [targets.get(row["source"], 0.0) for row in largest] + [0.0]
     rates = [max(1, round(RATE_UNITS * share / (sum(shares) or 1))) for share in shares]
 
-    queue = F.lit(len(largest))
-    for number, row in reversed(list(enumerate(largest))):
-        queue = F.when(F.col("source").eqNullSafe(row["source"]), number).otherwise(queue)
+    sources = [row["source"] for row in largest]
+    place = F.array_position(F.array(*map(F.lit, sources)).cast("array<string>"), F.col("source"))
+    queue = F.when(place > 0, place - 1).otherwise(len(sources))
+    if None in sources:
+        queue = F.when(F.col("source").isNull(), sources.index(None)).otherwise(queue)
     queued = encoded.select("row", "tokens", queue.alias("queue"))
     placed = running_total(queued, "queue", "tokens", "row", "first").select("row", "queue", "first")
 

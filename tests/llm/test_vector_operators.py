@@ -145,6 +145,20 @@ def test_packing_round_trip(spark, vocabulary, targets):
     assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
 
 
+def test_small_sources_keep_their_targets(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "QUEUES", 3)
+    rows = [(i, "word " * 40, f"s{i % 4}") for i in range(400)] + [(400 + i, "word " * 40, "small") for i in range(50)]
+    rows += [(450 + i, "word " * 40, None) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = {"s0": 2.0, "s1": 1.0, "small": 1.0, None: 1.0}
+    pieces = packing.pack_documents(docs, vocabulary, targets, window=128, quantum=32).toPandas()
+    early = pieces[pieces["sequence_id"] < 50].fillna({"source": "none"}).groupby("source")["length"].sum() / (50 * 128)
+    assert {source: round(share, 1) for source, share in early.items() if share > 0.02} == {
+        "s0": 0.4, "s1": 0.2, "small": 0.2, "none": 0.2
+    }
+    assert pieces["length"].sum() == pieces.drop_duplicates("doc_id")["doc_tokens"].sum()
+
+
 def test_quality_model(spark):
     pick = random.Random(9)
     words = ["plain", "words", "of", "a", "good", "text", "that", "reads", "well"]
