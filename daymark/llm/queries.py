@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.llm import (
+    alignment,
     embeddings,
     exact_copies,
     language,
+    language_model,
     mixing,
     packing,
     passages,
@@ -42,9 +44,9 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def held_out() -> Column:
-    """A fifth of the documents, by doc_id, from which no model learns."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+def held_out(one_in: int = 5) -> Column:
+    """One in `one_in` documents, by doc_id, from which no model learns."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % one_in == 0
 
 
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,3 +130,25 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove passages of 13 or more words that an earlier document has; digests of what is left."""
     cleaned = passages.remove_repeats(_read(spark, tables_dir, "documents"), window=13)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level BPE and a sentencepiece vocabulary in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    docs = _read(spark, tables_dir, "documents")
+    return alignment.align_tokenizers(docs, vocabulary(), pieces, keep_groups=False).drop("groups")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by language models that learn from nine in ten of them."""
+    scored = language_model.score_texts(_read(spark, tables_dir, "documents"), learns=~held_out(10))
+    return scored.select(
+        "doc_id",
+        (~F.col("learned")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
