@@ -56,10 +56,10 @@ def latest_per_key(
     """
     payload = [c for c in columns if c not in (key,)]
     if versions_column is None:
-        order = [F.col(ORDER_TIME).desc_nulls_last(), F.col(ORDER_TIEBREAK).desc_nulls_last()]
-        order += [F.col(c).desc_nulls_last() for c in payload]
-        newest_first = Window.partitionBy(key).orderBy(*order)
-        ranked = df.withColumn("_rank", F.row_number().over(newest_first))
+        # One expression: a series of runs builds this plan again and again.
+        order = ", ".join(f"`{c}` DESC NULLS LAST" for c in (ORDER_TIME, ORDER_TIEBREAK, *payload))
+        newest_first = f"row_number() OVER (PARTITION BY `{key}` ORDER BY {order})"
+        ranked = df.withColumn("_rank", F.expr(newest_first))
         return ranked.where(F.col("_rank") == 1).select(key, *payload)
     newest = F.max(F.struct(*version_order(), *[F.col(c) for c in payload])).alias("_newest")
     out = df.groupBy(key).agg(newest, F.count(F.lit(1)).alias(versions_column))

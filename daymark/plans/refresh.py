@@ -12,13 +12,12 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from daymark.functions.clocks import from_micros, instant
+from daymark.functions.clocks import instant
 from daymark.plans.config import ReportSpec
 from daymark.plans.report import report_rows
 from daymark.plans.store import DONE, MartStore, new_run_id
-from daymark.plans.window import RefreshWindow, last_success_micros, window_at
+from daymark.plans.window import RefreshWindow, window_at
 from daymark.sources.tables import EventSources
 
 
@@ -55,14 +54,9 @@ def stage_run(
     Raises WindowError before writing anything when the report cannot run.
     """
     as_of = instant(as_of)
-    row = (
-        store.log()
-        .where(F.col("report_name") == F.lit(spec.report_name))
-        .agg(last_success_micros(spec.report_name), F.max("run_seq").alias("max_seq"))
-        .collect()[0]
-    )
-    window = window_at(spec.report_name, from_micros(row["last_success_us"]), as_of, spec.lookback_days, initial_start)
-    run_seq = (row["max_seq"] or 0) + 1
+    last = store.last_run(spec.report_name)
+    window = window_at(spec.report_name, last.success, as_of, spec.lookback_days, initial_start)
+    run_seq = last.run_seq + 1
     run_id = new_run_id()
     written = store.write_run(report_rows(sources, window, spec), spec.report_name, run_id)
     return StagedRun(spec=spec, window=window, run_id=run_id, rows_written=written, as_of=as_of, run_seq=run_seq)

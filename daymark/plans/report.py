@@ -18,6 +18,10 @@ from daymark.session import ensure_checkpoint_dir, scratch_dir
 from daymark.sources.tables import EventSources
 
 
+# Up to this many events, a series of runs reads one stored table faster than a folder for each day.
+ROWS_WITHOUT_DAYS = 5_000_000
+
+
 def enriched_payments(sources: EventSources, window: RefreshWindow, spec: ReportSpec) -> DataFrame:
     """Newest version per payment in the window, with loss measures and channel subtype."""
     latest = restate_window(sources.events, window, spec.event_types, spec.receipt_upper_bound)
@@ -32,13 +36,17 @@ def prepare_sources(sources: EventSources, spec: ReportSpec, folder: str | None
     The events are narrowed to the report's types and written as a Parquet table
     partitioned by ingestion day under `folder` (by default a fresh folder under the
     session's checkpoint root), so each run reads only the days of its window and its time
-    filters still reach the scan. The per-payment loss measures are computed once and
-    checkpointed, and the lookup's broadcast size check is made once.
+    filters still reach the scan. A small event table is checkpointed instead. The per-payment
+    loss measures are computed once and checkpointed, and the lookup's broadcast size check is
+    made once.
     """
     spark = sources.events.sparkSession
     ensure_checkpoint_dir(spark)
-    folder = folder or scratch_dir(spark, "prepared-events")
-    events = write_by_day(filter_event_types(sources.events, spec.event_types), f"{folder}/events")
+    events = filter_event_types(sources.events, spec.event_types)
+    if folder is None and events.count() <= ROWS_WITHOUT_DAYS:
+        events = events.checkpoint()
+    else:
+        events = write_by_day(events, f"{folder or scratch_dir(spark, 'prepared-events')}/events")
     measures = loss_measures(sources.loss_cases, spec.loss_types).checkpoint(eager=True)
     fits = sources.lookup.where(F.col("lookup_key").isNotNull()).count() <= BROADCAST_ROW_LIMIT
     return EventSources(events, sources.lookup, sources.loss_cases, measures=measures, lookup_fits_broadcast=fits)

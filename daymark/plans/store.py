@@ -14,9 +14,9 @@ with the log row, and a failed run leaves what readers see unchanged. Superseded
 on disk until a compaction writes the visible rows to a new generation folder and switches
 readers to it by appending a generation row; old files are never touched.
 
-Limits: one writer per report at a time, and no refresh while a compaction runs. A run that was
-written before another process compacted the store cannot be committed: that raises StoreCompacted.
-Folding the log is safe at any time.
+Limit: one writer per report at a time. Compacting the store and folding its log are safe at any
+time. A run that commits before readers switch to the new generation is carried over to it. One that
+notices the switch when it commits raises StoreCompacted and must be done again.
 
 Layout under the store root:
 
@@ -40,10 +40,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daymark.functions.clocks import instant, midnight, ts_lit, utc_date
+from daymark.functions.clocks import from_micros, instant, midnight, ts_lit, utc_date
 from daymark.operators.enrich import broadcast_if_small
 from daymark.schemas import KPI_MART, MART_COLUMNS, MART_DATA_COLUMNS, REPORT_RUNS, RUN_LOG_COLUMNS
-from daymark.sources.tables import read_table
+from daymark.sources.tables import read_table, written_folders
 
 DONE = "Done"
 GENERATIONS = T.StructType(
@@ -82,6 +82,14 @@ def new_run_id() -> str:
     return f"run-{uuid.uuid4().hex}"
 
 
+@dataclass(frozen=True)
+class LastRun:
+    """What the next run of a report needs to know: the last successful end and the last sequence number."""
+
+    success: dt.datetime | None = None
+    run_seq: int = 0
+
+
 @dataclass(frozen=True)
 class Generation:
     """Where a generation's runs write, and which read-only tables it reads besides."""
@@ -147,6 +155,9 @@ class MartStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.generation = generation
+        # What the log says of each report, and the log folders and generation that this comes from.
+        self._last_runs: dict[str, LastRun] = {}
+        self._last_runs_from: tuple[int, frozenset[str]] | None = None
 
     # ---- creation -------------------------------------------------------------------
     @classmethod
@@ -206,7 +217,7 @@ class MartStore:
             )
         ]
         self.spark.createDataFrame(row, GENERATIONS).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.root}/generations/g{gen.generation:06d}"
+            f"{self.root}/generations/{_generation_folder(gen)}"
         )
 
     # ---- reads ----------------------------------------------------------------------
@@ -241,9 +252,32 @@ class MartStore:
         """The rows one run wrote."""
         return self.stored_rows(report_name).where(F.col("run_id") == F.lit(run_id))
 
-    def next_run_seq(self, report_name: str) -> int:
-        row = self.log().where(F.col("report_name") == F.lit(report_name)).agg(F.max("run_seq").alias("m")).collect()[0]
-        return (row["m"] or 0) + 1
+    def last_run(self, report_name: str) -> LastRun:
+        """The report's last successful end and largest sequence number in the log.
+
+        The log is read when it holds runs that this object has neither read nor committed.
+        """
+        found = (self.generation.generation, frozenset(written_folders(self.spark, self.generation.log_dir)))
+        if found != self._last_runs_from:
+            success = F.max(F.when(F.col("status") == DONE, F.col("end_time")))
+            rows = self.log().groupBy("report_name").agg(
+                F.unix_micros(success).alias("success"), F.max("run_seq").alias("run_seq")
+            )
+            self._last_runs = {
+                row["report_name"]: LastRun(from_micros(row["success"]), row["run_seq"] or 0) for row in rows.collect()
+            }
+            self._last_runs_from = found
+        return self._last_runs.get(report_name, LastRun())
+
+    def _remember(self, entry: dict, folder: str) -> None:
+        """Take a run that this object committed into what it knows of the log."""
+        if self._last_runs_from is None:
+            return
+        last = self._last_runs.get(entry["report_name"], LastRun())
+        ends = [end for end in (last.success, instant(entry["end_time"])) if end is not None]
+        self._last_runs[entry["report_name"]] = LastRun(max(ends), max(last.run_seq, entry["run_seq"]))
+        generation, folders = self._last_runs_from
+        self._last_runs_from = (generation, folders | {folder})
 
     # ---- writes ---------------------------------------------------------------------
     def write_run(self, rows: DataFrame, report_name: str, run_id: str) -> int:
@@ -267,23 +301,26 @@ class MartStore:
         Another process may have folded the log since this store was opened. The row then goes to
         the current log folder too; repeated log rows count once.
         """
-        self._require_mart()
+        self._follow()
         values = [entry.get(name) for name in RUN_LOG_COLUMNS]
         for i, name in enumerate(RUN_LOG_COLUMNS):
             if name in ("start_time", "end_time", "last_update_ts") and values[i] is not None:
                 values[i] = instant(values[i])
         frame = self.spark.createDataFrame([tuple(values)], REPORT_RUNS)
+        folder = escape_partition_value(entry["run_id"])
         while True:
             written_to = self.generation.log_dir
-            frame.coalesce(1).write.mode("errorifexists").parquet(
-                f"{written_to}/{escape_partition_value(entry['run_id'])}"
-            )
-            self._require_mart()
+            frame.coalesce(1).write.mode("errorifexists").parquet(f"{written_to}/{folder}")
+            self._follow()
             if self.generation.log_dir == written_to:
+                if entry.get("status") == DONE and entry.get("end_time") is not None and entry.get("run_seq"):
+                    self._remember(entry, folder)
                 return
 
-    def _require_mart(self) -> None:
+    def _follow(self) -> None:
         """Switch to the latest generation; raise if its mart is not the one this store writes to."""
+        if _generation_folder(self.generation) == max(written_folders(self.spark, f"{self.root}/generations")):
+            return
         latest = MartStore.open(self.spark, self.root).generation
         if latest.mart_dir != self.generation.mart_dir:
             raise StoreCompacted(f"the store at {self.root} was compacted; run the refresh again")
@@ -303,14 +340,7 @@ class MartStore:
         self.log().repartition(1).write.mode("errorifexists").parquet(log_table)
         current = self.generation
         gen = Generation(nxt, current.mart_dir, f"{self.root}/run_log-{nxt}", current.base_mart, (log_table,))
-        self._append_generation(gen)
-        folded = read_table(self.spark, log_table, REPORT_RUNS).select("report_name", "run_id")
-        missed = self._read_folder(current.log_dir, REPORT_RUNS, recursive=True).join(
-            folded, ["report_name", "run_id"], "left_anti"
-        )
-        if not missed.isEmpty():
-            missed.select(*RUN_LOG_COLUMNS).coalesce(1).write.parquet(f"{gen.log_dir}/missed-{uuid.uuid4().hex}")
-        self.generation = gen
+        self._switch(gen)
         return self
 
     def compact(self) -> "MartStore":
@@ -320,18 +350,46 @@ class MartStore:
         written as one table, and later runs commit to the new generation's log folder. Until
         the generation row is appended, readers keep the old generation; no old file is
         modified or removed. This store object switches too and is returned.
+
+        Which rows are visible is decided by the written copy of the log. Every run in it had its rows
+        on disk before the mart is listed. Runs committed after the copy, and before readers switch,
+        are carried over. A compaction that stops early leaves files that nobody reads.
         """
         nxt = self.generation.generation + 1
         log_table = f"{self.root}/log-{nxt}"
         gen = Generation(nxt, f"{self.root}/mart-{nxt}", f"{self.root}/run_log-{nxt}", (), (log_table,))
         self.log().repartition(1).write.mode("errorifexists").parquet(log_table)
-        visible = self.visible_rows()
-        (
-            visible.repartitionByRange("report_name", "run_id", "create_timestamp")
-            .write.mode("append")
-            .partitionBy("report_name", "run_id")
-            .parquet(gen.mart_dir)
-        )
+        visible = visible_rows(self.stored_rows(), read_table(self.spark, log_table, REPORT_RUNS))
+        _write_runs(visible.repartitionByRange("report_name", "run_id", "create_timestamp"), gen.mart_dir)
+        self._switch(gen)
+        return self
+
+    def _switch(self, gen: Generation) -> None:
+        """Switch readers to a new generation, and take over the runs that its log was too early for.
+
+        A commit looks for a new generation after writing its log row. So it either wrote the row before
+        the switch, and the row is found here, or it sees the switch.
+        """
+        before = self.generation
         self._append_generation(gen)
         self.generation = gen
-        return self
+        known = self.log().select("report_name", "run_id").distinct()
+        late = self._read_folder(before.log_dir, REPORT_RUNS, recursive=True).join(
+            known, ["report_name", "run_id"], "left_anti"
+        )
+        if late.isEmpty():
+            return
+        if before.mart_dir != gen.mart_dir:
+            rows = self._read_folder(before.mart_dir, STORED_MART, recursive=False)
+            _write_runs(rows.join(late.select("report_name", "run_id"), ["report_name", "run_id"], "left_semi"), gen.mart_dir)
+        late.select(*RUN_LOG_COLUMNS).coalesce(1).write.parquet(f"{gen.log_dir}/late-{uuid.uuid4().hex}")
+
+
+def _generation_folder(gen: Generation) -> str:
+    return f"g{gen.generation:06d}"
+
+
+def _write_runs(rows: DataFrame, mart_dir: str) -> None:
+    rows.select(*MART_DATA_COLUMNS, "report_name", "run_id").write.mode("append").partitionBy(
+        "report_name", "run_id"
+    ).parquet(mart_dir)

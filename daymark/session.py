@@ -41,6 +41,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        # Recording the Python line of every column call takes about as long as building the plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
