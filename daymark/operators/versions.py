@@ -8,25 +8,20 @@ Both operators stay safe when one key holds a large share of the rows:
 * `latest_per_key` keeps the first row per key in every map task before the shuffle (a
   partial group limit, or a map-side combined aggregation when versions are counted), so a
   hot key reaches the shuffle as one row per task.
-* `number_versions` sorts by key and version order with a range partitioner, which splits a
-  hot key over several tasks, numbers rows inside each task, and then adds to each task's
-  leading key the rows of that key in earlier tasks, from a summary of one row per task.
+* `number_versions` numbers the versions of each key in one task, unless a count shows a key too large
+  for that; then every hour of a key is numbered on its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from daymark.session import ensure_checkpoint_dir
 
 ORDER_TIME = "occurred_at"
 ORDER_TIEBREAK = "event_id"
+ROWS_PER_TASK = 5_000_000
 
 
 def version_order() -> list:
@@ -66,93 +61,32 @@ def latest_per_key(
     return out.select(F.col(key), *[F.col(f"_newest.{c}").alias(c) for c in payload], F.col(versions_column))
 
 
-def _numbering_schema(df: DataFrame) -> T.StructType:
-    fields = list(df.schema.fields) + [
-        T.StructField("_part", T.IntegerType(), False),
-        T.StructField("_pos", T.LongType(), False),
-        T.StructField("_local", T.LongType(), False),
-    ]
-    return T.StructType(fields)
-
-
-def _number_sorted_partition(key: str):
-    """Number rows of each key run within one sorted partition (1, 2, ...)."""
-
-    def number(batches):
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        last_key = None  # (is_null, value) of the previous row
-        last_count = 0
-        position = 0
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            isnull = pdf[key].isna().to_numpy()
-            values = pdf[key].where(~pdf[key].isna(), "").astype(str).to_numpy()
-            change = np.ones(n, dtype=bool)
-            if n > 1:
-                change[1:] = (isnull[1:] != isnull[:-1]) | (values[1:] != values[:-1])
-            continues = last_key is not None and last_key == (bool(isnull[0]), values[0])
-            change[0] = not continues
-            run = np.cumsum(change)
-            local = pd.Series(run).groupby(run).cumcount().to_numpy() + 1
-            if continues:
-                local[run == run[0]] += last_count
-            last_key = (bool(isnull[-1]), values[-1])
-            last_count = int(local[-1])
-            yield pdf.assign(
-                _part=np.int32(part),
-                _pos=np.arange(position, position + n, dtype=np.int64),
-                _local=local.astype(np.int64),
-            )
-            position += n
-
-    return number
-
-
-def number_versions(df: DataFrame, key: str = "lifecycle_id", rank_column: str = "version_rank") -> DataFrame:
-    """Every row with its 1-based position among its key's versions, newest first."""
-    spark = SparkSession.getActiveSession() or df.sparkSession
-    ensure_checkpoint_dir(spark)
-    order = [
-        F.col(key).asc_nulls_first(),
-        F.col(ORDER_TIME).desc_nulls_last(),
-        F.col(ORDER_TIEBREAK).desc_nulls_last(),
-    ]
-    numbered = (
-        df.orderBy(*order)
-        .mapInPandas(_number_sorted_partition(key), _numbering_schema(df))
-        .checkpoint(eager=True)
-    )
-    # One row per task: its leading key and its trailing key with that key's local count.
-    edges = numbered.groupBy("_part").agg(
-        F.min_by(F.struct(F.col(key).isNull().alias("null"), F.col(key).alias("key")), "_pos").alias("first"),
-        F.max_by(
-            F.struct(F.col(key).isNull().alias("null"), F.col(key).alias("key"), F.col("_local").alias("count")),
-            "_pos",
-        ).alias("last"),
+def number_versions(
+    df: DataFrame, key: str = "lifecycle_id", rank_column: str = "version_rank", rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Every row with its 1-based position among its key's versions, newest first.
+
+    If some key has more than `rows_per_task` rows, each hour of a key is numbered on its own, and the
+    rows of the key's later hours are added.
+    """
+    newest_first = [F.col(ORDER_TIME).desc_nulls_last(), F.col(ORDER_TIEBREAK).desc_nulls_last()]
+    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if largest <= rows_per_task:
+        place = F.row_number().over(Window.partitionBy(key).orderBy(*newest_first))
+        return df.withColumn(rank_column, place)
+    hour = F.date_trunc("hour", ORDER_TIME)
+    later_hours = (
+        Window.partitionBy("_key").orderBy(F.desc_nulls_last("_hour")).rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = []
-    carried_key, carried = None, 0
-    for row in edges.orderBy("_part").collect():
-        first = (row["first"]["null"], row["first"]["key"])
-        last = (row["last"]["null"], row["last"]["key"])
-        offset = carried if first == carried_key else 0
-        offsets.append((row["_part"], offset))
-        # Local numbers restart in every task: a task holding only one key continues that
-        # key's run, so the rows carried into the next task include this task's offset.
-        carried_key, carried = last, int(row["last"]["count"]) + (offset if first == last else 0)
-    offset_schema = T.StructType(
-        [T.StructField("_part", T.IntegerType(), False), T.StructField("_offset", T.LongType(), False)]
+    offsets = (
+        df.groupBy(F.col(key).alias("_key"), hour.alias("_hour"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_key", "_hour", F.coalesce(F.sum("_rows").over(later_hours), F.lit(0)).alias("_before"))
     )
-    offset_df = spark.createDataFrame(offsets, offset_schema)
-    first_keys = edges.select("_part", F.col("first.null").alias("_fnull"), F.col("first.key").alias("_fkey"))
-    shifts = offset_df.join(first_keys, "_part")
-    is_first_key = (F.col(key).isNull() & F.col("_fnull")) | (F.col(key) == F.col("_fkey"))
-    result = numbered.join(F.broadcast(shifts), "_part", "left").select(
-        *[F.col(c) for c in df.columns],
-        (F.col("_local") + F.when(is_first_key, F.col("_offset")).otherwise(F.lit(0))).cast("int").alias(rank_column),
+    within = F.row_number().over(Window.partitionBy(key, hour).orderBy(*newest_first))
+    same_hour = F.col(key).eqNullSafe(F.col("_key")) & hour.eqNullSafe(F.col("_hour"))
+    return (
+        df.withColumn("_within", within)
+        .join(offsets, same_hour)
+        .select(*df.columns, (F.col("_before") + F.col("_within")).cast("int").alias(rank_column))
     )
-    return result

@@ -66,13 +66,14 @@ def restate_window(
 ) -> DataFrame:
     """Newest in-window version of every payment, with its receipt instant and report day.
 
-    `columns` are the version's fields to carry; fewer columns make a smaller shuffle.
+    `columns` are the version's fields to return. Copies of one event are always told apart by all of
+    VERSION_COLUMNS, so every report keeps the same copy.
     """
-    wanted = set(columns) | {"received_at_ms"}
-    # Canonical order, so copies of one event that differ only in NULLs resolve the same way.
-    columns = [c for c in VERSION_COLUMNS if c in wanted] + [c for c in columns if c not in VERSION_COLUMNS]
+    others = [c for c in columns if c not in VERSION_COLUMNS]
+    wanted = [c for c in VERSION_COLUMNS if c in columns or c == "received_at_ms"]
     versions = window_versions(events, window, event_types, receipt_upper_bound)
-    return with_receipt(latest_per_key(versions, "lifecycle_id", columns))
+    newest = latest_per_key(versions, "lifecycle_id", [*VERSION_COLUMNS, *others])
+    return with_receipt(newest.select("lifecycle_id", *wanted, *others))
 
 
 RESTATEMENT_COLUMNS = (

@@ -8,13 +8,15 @@ input tables are never modified. The returned DataFrames read back what the runs
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions.clocks import day_start, from_micros, instant, ts_lit
-from daymark.plans.config import CHANNEL_MIX, DAILY_KPI, PILOT_ALERT, SCHEDULED_AS_OF, ReportSpec
+from daymark.plans.config import CHANNEL_MIX, DAILY_KPI, HISTORY_START, PILOT_ALERT, SCHEDULED_AS_OF, ReportSpec
 from daymark.plans.refresh import RunResult, adopt_tables, refresh_report, stage_run
 from daymark.plans.report import align_to_mart, prepare_sources
 from daymark.plans.steps import channel_daily_kpi_frame, scheduled_window
@@ -189,14 +191,14 @@ def replay_daily(
     last_day: dt.date,
     initial_start: dt.datetime,
     run_time: dt.time = dt.time(0, 5),
-    fold_log_every: int = 30,
+    fold_log_every: int = 100,
 ) -> list[RunResult]:
     """Run the daily refresh for every day in [first_day, last_day], in order.
 
     Each run commits before the next starts. Days already committed in the store (by run
     date, from the log) are skipped, so a replay stopped mid-way resumes where it stopped.
-    Every `fold_log_every` runs the log is folded into one table, so the log each run reads
-    stays a handful of files.
+    Every `fold_log_every` runs the log is folded into one table, so that reading it takes a
+    handful of files.
     """
     last_done = from_micros(
         store.log()
@@ -276,3 +278,19 @@ def refresh_for_project(
     store = MartStore.open(spark, chosen.store_root)
     result = refresh_report(store, EventSources.from_dir(spark, chosen.tables_dir), spec, as_of, initial_start)
     return store.run_rows(result.report_name, result.run_id).select(F.lit(chosen.name).alias("environment"), "*")
+
+
+def routed_kpi_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    project_ids: Sequence[str] = ("xmpl-31337-kpimart-dev-eu", "xmpl-31337-kpimart-DEV"),
+) -> DataFrame:
+    """The rows that the daily refresh writes for each cloud project id, with their environment.
+
+    Both environments read the same events. The prod mart has its earlier runs; the dev mart is new, so
+    its first run covers the whole history.
+    """
+    dev = Environment("dev", tables_dir, MartStore.create(spark, scratch_dir(spark, "dev-mart")).root)
+    prod = Environment("prod", tables_dir, adopted_store(spark, tables_dir, "prod-mart").root)
+    runs = [refresh_for_project(spark, project, dev, prod, initial_start=HISTORY_START) for project in project_ids]
+    return reduce(DataFrame.unionByName, runs)

@@ -67,11 +67,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(store.exists(place) and store.getFileStatus(place).isDirectory())
 
 
-def written_folders(spark: SparkSession, path: str) -> set[str]:
-    """Names of the folders in `path` that hold a Parquet file, found without a Spark job."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(path, "*/*.parquet")
+def written_folders(spark: SparkSession, path: str, file: str = "*.parquet") -> set[str]:
+    """Names of the folders in `path` that hold a file of this name, found without a Spark job."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(path, f"*/{file}")
     files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return {file.getPath().getParent().getName() for file in files or []}
+    return {found.getPath().getParent().getName() for found in files or []}
 
 
 # Partition column of event tables laid out by ingestion day; refresh reads prune on it.

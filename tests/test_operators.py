@@ -53,11 +53,12 @@ def made_up_versions(seed: int, hot_share: float):
     return rows
 
 
+@pytest.mark.parametrize("rows_per_task", [100, 5_000_000])
 @pytest.mark.parametrize("hot_share", [0.0, 0.34, 0.9])
-def test_number_versions_matches_brute_force_with_a_hot_key(spark, hot_share):
+def test_number_versions_matches_brute_force_with_a_hot_key(spark, hot_share, rows_per_task):
     rows = made_up_versions(11, hot_share)
     df = spark.createDataFrame(rows, SCHEMA).repartition(7)
-    got = sorted((tuple(r) for r in number_versions(df).collect()), key=repr)
+    got = sorted((tuple(r) for r in number_versions(df, rows_per_task=rows_per_task).collect()), key=repr)
     assert got == brute_force_ranks(rows)
 
 

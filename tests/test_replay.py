@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from daymark.functions.clocks import utc_date
 from daymark.plans.config import DAILY_KPI
 from daymark.plans.lookback import replayed_days
-from daymark.plans.report import prepare_sources
-from daymark.plans.runs import replay_daily
+from daymark.plans.report import prepare_sources, report_rows
+from daymark.plans.runs import daily_backfill_replay, replay_daily
 from daymark.plans.store import MartStore
+from daymark.plans.window import RefreshWindow
+from daymark.schemas import KPI_MART
 from daymark.sources.tables import EventSources
 
 UTC = dt.timezone.utc
@@ -40,3 +42,22 @@ def test_daily_replay_equals_closed_form_and_resumes(spark, sf0001):
     closed = replayed_days(sources, spec, spec.lookback_days, first, last, start)
     expected = sorted((r["report_date"], r["payments"], r["amount"]) for r in closed.collect())
     assert got == expected
+
+
+def test_backfill_shows_each_day_as_the_last_run_that_covers_it(spark, sf001):
+    """All columns of the job's result, run by run from the rule for windows."""
+    spec = DAILY_KPI.with_(lookback_days=2)
+    first, last, start = dt.date(2025, 6, 10), dt.date(2025, 6, 13), dt.datetime(2025, 6, 1, tzinfo=UTC)
+    rows = daily_backfill_replay(spark, sf001, spec, first, last, start)
+    assert rows.columns == KPI_MART.fieldNames()
+    assert rows.select("run_id").distinct().count() == 4
+
+    midnights = [dt.datetime.combine(first, dt.time(), UTC) + dt.timedelta(days=day) for day in range(4)]
+    starts = [start, *[end - dt.timedelta(days=2) for end in midnights[:-1]]]
+    expected = []
+    for begin, end, replaced_from in zip(starts, midnights, [*starts[1:], None]):
+        run = report_rows(EventSources.from_dir(spark, sf001), RefreshWindow(spec.report_name, None, begin, end), spec)
+        if replaced_from is not None:
+            run = run.where(F.col("create_timestamp") < F.lit(replaced_from))
+        expected += map(repr, run.collect())
+    assert sorted(map(repr, rows.drop("run_id").collect())) == sorted(expected)

@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import os
 import shutil
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,18 @@ def test_straddling_payments(spark, sf0001, tmp_path):
     spark.createDataFrame(full, PAYMENT_EVENTS).write.parquet(f"{tmp_path}/payment_events.parquet")
     found = audits.straddling_versions(spark, str(tmp_path)).collect()
     assert [row["lifecycle_id"] for row in found] == ["both"]
+
+
+def test_every_report_keeps_the_same_copy_of_an_event(spark, sf0001, tmp_path):
+    """Made-up copies of one event: one has an office and no amount, the other an amount and no office."""
+    for name in ("report_runs", "office_channels", "loss_cases"):
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path)
+    at = steps.scheduled_window(spark, sf0001).start + dt.timedelta(days=3)
+    event = {"event_id": 1, "lifecycle_id": "p", "event_type": "transfer_initiation", "occurred_at": at,
+             "ingested_at": at, "received_at_ms": int(at.timestamp() * 1000)}
+    copies = [{**event, "office_id": "OFFICE01"}, {**event, "amount_usd": Decimal("10.00")}]
+    full = [tuple(row.get(name) for name in PAYMENT_EVENTS.fieldNames()) for row in copies]
+    spark.createDataFrame(full, PAYMENT_EVENTS).write.parquet(f"{tmp_path}/payment_events.parquet")
+    assert [row["office_id"] for row in steps.late_event_restatement(spark, str(tmp_path)).collect()] == ["OFFICE01"]
+    for job in (reports.fraud_alert_kpi, reports.currency_corridor_kpi, reports.weekly_loss_rollup):
+        assert [(row["payments"], row["amount"]) for row in job(spark, str(tmp_path)).collect()] == [(1, None)]
