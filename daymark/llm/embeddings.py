@@ -13,7 +13,7 @@ from daymark.session import ensure_checkpoint_dir
 
 MIN_COSINE = 0.98
 CELL_SIZE = 8192
-MAX_PIVOTS = 256
+MAX_PIVOTS = 4096
 BLOCK = 4096
 ROWS_AT_ONCE = 512
 
@@ -41,20 +41,22 @@ def usable(vector: Column) -> Column:
 def cells_of(vector: Column, pivots: np.ndarray, min_cosine: float) -> Column:
     """Cells where a vector is compared: first its own, the one of the nearest pivot, then others.
 
-    Distances are between unit vectors, where the cosine limit is a distance r. If x is within r of
-    y, and q is y's nearest pivot, then |x q| <= |x p| + 2r for x's own pivot p. So x visits every
-    cell q with a lower number for which this holds, and each close pair meets in just one cell.
+    Distances are between unit vectors, where the cosine limit is a distance r. Let p and q be the
+    nearest pivots of x and y. A vector between x and y is as far from p as from q, so if x is within r
+    of y, it is within r of these vectors: (|x q|^2 - |x p|^2) / (2 |p q|) <= r. x visits every cell q
+    with a lower number for which this holds, and each close pair meets in just one cell.
     """
-    margin = 2 * np.sqrt(2 - 2 * min_cosine) + 1e-9
+    limit = np.sqrt(2 - 2 * min_cosine) + 1e-9
+    between = np.sqrt(np.maximum(0, 2 - 2 * pivots @ pivots.T))
 
     @pandas_udf("array<int>")
     def cells(vectors: pd.Series) -> pd.Series:
         units = _unit(_matrix(vectors, pivots.shape[1]))
         centres = np.zeros((len(pivots), units.shape[1]))
         centres[:, : pivots.shape[1]] = pivots
-        distance = np.sqrt(np.maximum(0, 2 - 2 * units @ centres.T))
-        own = distance.argmin(axis=1)
-        near = distance <= distance.min(axis=1, keepdims=True) + margin
+        squares = 2 - 2 * units @ centres.T
+        own = squares.argmin(axis=1)
+        near = squares - squares.min(axis=1, keepdims=True) <= 2 * limit * between[own] + 1e-9
         return pd.Series([[home, *np.flatnonzero(row[:home])] for home, row in zip(own.tolist(), near)])
 
     return cells(vector)

@@ -99,6 +99,14 @@ def test_close_vectors(spark, monkeypatch):
     assert embeddings.close_vectors(table.limit(0)).count() == 0
 
 
+def test_pivots_keep_most_vectors_out_of_most_cells(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/embeddings.parquet").select("embedding")
+    units = np.array([row["embedding"] for row in rows.collect()], float)
+    pivots = units[:64] / np.linalg.norm(units[:64], axis=1, keepdims=True)
+    visits = rows.select(F.size(embeddings.cells_of(F.col("embedding"), pivots, 0.98)).alias("n")).agg(F.avg("n"))
+    assert visits.first()[0] < 20
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:
