@@ -32,13 +32,14 @@ def language_samples(
 
     Texts are drawn in the order of their hash, at most `sample_texts` distinct ones a language, and
     each adds at most its equal share of the bytes, so that one long text does not fill a sample.
-    Rows with a NULL text or language, or without a letter, teach nothing.
+    The piece that a text adds comes from anywhere in its letters. Rows with a NULL text or language,
+    or without a letter, teach nothing.
     """
     share = sample_bytes * 4 // sample_texts
     first = Window.partitionBy("lang").orderBy("drawn")
-    usable = labelled.select(
-        "lang", F.substring("text", 1, share).alias("text"), F.xxhash64("text").alias("drawn")
-    ).filter("lang is not null and text rlike '\\\\p{L}'")
+    usable = labelled.filter("lang is not null and text rlike '\\\\p{L}'").select(
+        "lang", "text", F.xxhash64("text").alias("drawn")
+    )
     # Copies are dropped by their hash alone, so that only the texts that are drawn are moved.
     places = (
         usable.select("lang", "drawn")
@@ -46,7 +47,10 @@ def language_samples(
         .withColumn("nth", F.row_number().over(first))
         .filter(F.col("nth") <= sample_texts)
     )
-    drawn = usable.join(F.broadcast(places), ["lang", "drawn"]).select("lang", "nth", "text").distinct()
+    letters = F.trim(F.regexp_replace("text", "[^\\p{L}\\p{M}]+", " "))
+    start = F.pmod("drawn", F.greatest(F.lit(1), F.length(letters) - share + 1)).cast("int") + 1
+    piece = F.substring(letters, start, F.lit(share)).alias("text")
+    drawn = usable.join(F.broadcast(places), ["lang", "drawn"]).select("lang", "nth", piece).distinct()
     samples: dict[str, bytes] = {}
     for lang, text in drawn.orderBy("lang", "nth").select("lang", "text").collect():
         samples[lang] = (samples.get(lang, b"") + b" " + _plain(text))[:sample_bytes]
