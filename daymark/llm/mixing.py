@@ -11,9 +11,8 @@ from daymark.session import ensure_checkpoint_dir
 
 MAX_LEAVES = 100_000
 HASH_BLOCKS = 4096
-NO_NAME = ""
 
-Path = tuple[str, ...]
+Path = tuple[str | None, ...]
 
 
 def word_count(text: Column) -> Column:
@@ -48,7 +47,7 @@ def leaf_budgets(
     siblings of an ancestor only when the whole subtree is short.
     """
     capacity: dict[Path, int] = defaultdict(int)
-    children: dict[Path, set[str]] = defaultdict(set)
+    children: dict[Path, set[str | None]] = defaultdict(set)
     for leaf, count in tokens.items():
         for depth in range(len(leaf) + 1):
             capacity[leaf[:depth]] += count * max_epochs
@@ -61,7 +60,7 @@ def leaf_budgets(
         if node not in children:
             budgets[node] = given
             continue
-        names = sorted(children[node])
+        names = sorted(children[node], key=lambda name: (name is not None, name))
         parts = shared_out(
             given,
             {name: capacity[(*node, name)] for name in names},
@@ -87,24 +86,28 @@ def mix_sources(
     in every epoch, and it contributes the longest prefix of whole documents that fits its budget.
 
     Returns the selected rows with all their columns and `mix_epoch`, from 0; a document that is
-    taken in several epochs repeats. NULL in a level is a node of its own, a NULL text has no
-    words, and documents without words come with every epoch's prefix. Raises ValueError when the
+    taken in several epochs repeats. An input column of that name is replaced. NULL in a level is a
+    node of its own, named None, a NULL text has no words, and documents without words come with every epoch's prefix. Raises ValueError when the
     tree has more than MAX_LEAVES leaves.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     names = [f"_level{depth}" for depth in range(len(levels))]
-    places = [F.coalesce(level.cast("string"), F.lit(NO_NAME)).alias(name) for level, name in zip(levels, names)]
+    # Names are marked by a sign before them, so that joins find NULL and tell it from an empty name.
+    places = [
+        F.coalesce(F.concat(F.lit("="), level.cast("string")), F.lit("")).alias(name)
+        for level, name in zip(levels, names)
+    ]
     rows = docs.select(*places, F.col("doc_id").alias("_id"), word_count(F.col("text")).alias("_tokens")).checkpoint()
     leaves = rows.groupBy(*names).agg(F.sum("_tokens").alias("tokens")).limit(MAX_LEAVES + 1).collect()
     if len(leaves) > MAX_LEAVES:
         raise ValueError(f"the tree has more than {MAX_LEAVES} leaves")
-    tokens = {tuple(row[name] for name in names): row["tokens"] for row in leaves}
+    tokens = {tuple(row[name][1:] if row[name] else None for name in names): row["tokens"] for row in leaves}
     budgets = leaf_budgets(tokens, weights, budget_share * sum(tokens.values()), max_epochs)
     plan = []
     for leaf, count in tokens.items():
         whole, rest = divmod(round(budgets[leaf]), count) if count else (0, 0)
-        plan.append((*leaf, int(whole), int(rest)))
+        plan.append((*("" if name is None else f"={name}" for name in leaf), int(whole), int(rest)))
     schema = ", ".join([f"{name} string" for name in names] + ["_whole int", "_rest long"])
     leaf_plan = F.broadcast(spark.createDataFrame(plan, schema))
 
@@ -117,7 +120,8 @@ def mix_sources(
     copies = F.col("_whole") + F.coalesce(order("doc_id") <= F.col("_last"), F.lit(False)).cast("int")
     chosen = placed.withColumn("_copies", copies).filter("_copies > 0")
     epochs = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
-    return chosen.select(*[docs[name] for name in docs.columns], epochs.alias("mix_epoch"))
+    kept = [docs[name] for name in docs.columns if name != "mix_epoch"]
+    return chosen.select(*kept, epochs.alias("mix_epoch"))
 
 
 def _last_selected(rows: DataFrame, names: list[str]) -> DataFrame:

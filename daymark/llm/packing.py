@@ -90,7 +90,7 @@ def pack_documents(
     `targets` (by default their share of all tokens, so that no queue runs dry early), and a
     source's shortfall carries over to the next sequence. Queues that run dry leave their share
     to the others. Every source with a target has its own queue, and so have the largest others up
-    to QUEUES - 1 in all; the rest share one.
+    to QUEUES - 1 in all. The rest share one, in hashed order, where each keeps its share on average.
 
     Returns one row per piece: doc_id, source, start (the document's ids before it), length,
     ids_crc32 (of its ids as 32-bit little-endian integers), doc_tokens, sequence_id, offset, ids
