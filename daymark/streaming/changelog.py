@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymark.schemas import PAYMENT_EVENTS
-from daymark.sources.tables import is_folder, table_path
+from daymark.sources.tables import is_folder, table_path, written_folders
 
 BATCH_COLUMN = "_batch"
 
@@ -81,27 +81,45 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(_with_batch(schema)).option("recursiveFileLookup", "true").parquet(path)
+def _read(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    return spark.read.schema(_with_batch(schema)).option("recursiveFileLookup", "true").parquet(*paths)
+
+
+def _batches(spark: SparkSession, path: str) -> dict[str, int]:
+    """The finished folders in `path` with the batch id in their name."""
+    folders = [name for name in written_folders(spark, path, "_SUCCESS") if "=" in name]
+    return {f"{path}/{name}": int(name.split("=")[1].split("-")[0]) for name in folders}
+
+
+def _newest_parts(spark: SparkSession, root: str) -> tuple[list[str], dict[str, int]]:
+    """The newest snapshot, if there is one, and the batches written after it."""
+    snapshots = _batches(spark, f"{root}/snapshots")
+    newest = max(snapshots, key=snapshots.get, default=None)
+    upto = -1 if newest is None else snapshots[newest]
+    later = {path: batch for path, batch in _batches(spark, f"{root}/changes").items() if batch > upto}
+    return [] if newest is None else [newest], later
 
 
 def current_state(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """Latest row per key: the newest snapshot plus the batches written after it."""
-    snapshots = _read(spark, f"{root}/snapshots", schema)
-    upto = snapshots.agg(F.max(BATCH_COLUMN).alias("m")).collect()[0]["m"]
-    changes = _read(spark, f"{root}/changes", schema)
-    if upto is not None:
-        changes = snapshots.where(F.col(BATCH_COLUMN) == upto).unionByName(changes.where(F.col(BATCH_COLUMN) > upto))
+    """Latest row per key: the newest snapshot plus the batches written after it, and no other file."""
+    snapshot, later = _newest_parts(spark, root)
+    changes = _read(spark, [*snapshot, *later] or [f"{root}/changes/empty"], schema)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def snapshot_state(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> int | None:
-    """Write the current state as a snapshot tagged with the latest batch id; returns that id."""
-    upto = _read(spark, f"{root}/changes", schema).agg(F.max(BATCH_COLUMN).alias("m")).collect()[0]["m"]
-    if upto is None:
+def snapshot_state(
+    spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], least_batches: int = 1
+) -> int | None:
+    """Write the current state as a snapshot tagged with the latest batch id; returns that id.
+
+    Does nothing, and returns None, with fewer than `least_batches` batches since the last snapshot.
+    """
+    _, later = _newest_parts(spark, root)
+    if len(later) < least_batches:
         return None
+    upto = max(later.values())
     state = current_state(spark, root, schema, keys).withColumn(BATCH_COLUMN, F.lit(upto).cast("long"))
     state.write.mode("errorifexists").parquet(f"{root}/snapshots/upto={upto:012d}-{uuid.uuid4().hex[:8]}")
     return upto

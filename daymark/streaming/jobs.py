@@ -22,7 +22,16 @@ from daymark.plans.audits import event_copies, quality_profile, reason_totals
 from daymark.plans.config import DAILY_KPI, ReportSpec
 from daymark.schemas import PAYMENT_EVENTS
 from daymark.session import scratch_dir
-from daymark.streaming.changelog import current_state, event_stream, prepare_changelog, run_to_changelog
+from daymark.streaming.changelog import (
+    current_state,
+    event_stream,
+    prepare_changelog,
+    run_to_changelog,
+    snapshot_state,
+)
+
+# A job's result is read from its last snapshot and at most about this many batches.
+BATCHES_PER_SNAPSHOT = 10
 
 STATE_COLUMNS = ("event_id", "occurred_at", "office_id", "amount_usd", "outcome_decision", "final_decision")
 
@@ -39,6 +48,7 @@ def _run(spark: SparkSession, aggregated: DataFrame, name: str, keys, state_dir:
     root = f"{state_dir}/{name}" if state_dir else scratch_dir(spark, name)
     prepare_changelog(spark, root, aggregated.schema)
     run_to_changelog(aggregated, root).awaitTermination()
+    snapshot_state(spark, root, aggregated.schema, keys, BATCHES_PER_SNAPSHOT)
     return current_state(spark, root, aggregated.schema, keys)
 
 
