@@ -16,6 +16,7 @@ from daymark.session import ensure_checkpoint_dir
 WINDOW = 13
 FIRST_LENGTH = 8  # the first level's windows have at most this many words
 SALTS = 1 << 20
+COPY_SALTS = 256
 
 _STEP, _MIX_A, _MIX_B = (np.uint64(odd) for odd in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -132,8 +133,12 @@ def full_repeats(rows: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(rows.sparkSession)
     # Used twice: the digests are stored, so that the texts are read once.
     digests = rows.select("doc_id", F.sha2(F.trim(normalised(F.col("text"))), 256).alias("digest")).checkpoint()
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    judged = digests.join(firsts, "digest").groupBy("doc_id").agg(F.bool_and(F.expr("first < doc_id")).alias("repeats"))
+    # A text with many copies meets its first document in as many tasks as it has salts.
+    salt = F.pmod(F.hash("doc_id"), F.lit(COPY_SALTS))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.collect_set(salt).alias("salts"))
+    firsts = firsts.select("digest", "first", F.explode("salts").alias("salt"))
+    judged = digests.withColumn("salt", salt).join(firsts, ["digest", "salt"])
+    judged = judged.groupBy("doc_id").agg(F.bool_and(F.expr("first < doc_id")).alias("repeats"))
     return judged.filter("repeats").select("doc_id")
 
 

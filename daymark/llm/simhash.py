@@ -18,6 +18,7 @@ BITS = 64
 SEED = 42
 NODE_SIZE = 8192
 PART_SIZE = 1 << 20
+MOST_NODES = 4096
 LEAF_PAIRS = 32
 FRONTIER = 1 << 16
 SHINGLES_AT_ONCE = 1 << 16
@@ -105,12 +106,15 @@ def close_fingerprints(
     """Edges `a`, `b` that connect the `rep` of distinct fingerprints within `max_bits`.
 
     Takes `print` (long, distinct) and `rep` (long). The top of the trie is cut into nodes of about
-    `node_size` fingerprints. Each node is joined with itself and with the nodes whose prefix
+    `node_size` fingerprints, or up to `part_size` in a table with many. Each node is joined with itself and with the nodes whose prefix
     differs in at most `max_bits` bits: their fingerprints visit the lower-numbered node. Where many
     fingerprints share their leading bits, a node is split into parts of about `part_size`, joined
     two at a time. A task returns no more edges than it has fingerprints, however many are close.
     """
-    depth = max(0, (prints.count() // node_size).bit_length())
+    count = prints.count()
+    # Every level of depth copies fingerprints to more nodes: once there are nodes for all tasks, they grow instead.
+    node_size = max(node_size, min(part_size, count // MOST_NODES))
+    depth = max(0, (count // node_size).bit_length())
     visits = _masks(depth, max_bits)
     home = F.shiftrightunsigned("print", BITS - depth).cast("long") if depth else F.lit(0).cast("long")
     placed = (
