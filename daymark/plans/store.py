@@ -43,7 +43,7 @@ from pyspark.sql import types as T
 from daymark.functions.clocks import from_micros, instant, midnight, ts_lit, utc_date
 from daymark.operators.enrich import broadcast_if_small
 from daymark.schemas import KPI_MART, MART_COLUMNS, MART_DATA_COLUMNS, REPORT_RUNS, RUN_LOG_COLUMNS
-from daymark.sources.tables import read_table, written_folders
+from daymark.sources.tables import one_row, read_table, written_folders
 
 DONE = "Done"
 GENERATIONS = T.StructType(
@@ -207,16 +207,14 @@ class MartStore:
 
     def _append_generation(self, gen: Generation) -> None:
         row = [
-            (
-                gen.generation,
-                gen.mart_dir,
-                gen.log_dir,
-                list(gen.base_mart),
-                list(gen.base_log),
-                dt.datetime.now(dt.timezone.utc),
-            )
+            gen.generation,
+            gen.mart_dir,
+            gen.log_dir,
+            list(gen.base_mart),
+            list(gen.base_log),
+            dt.datetime.now(dt.timezone.utc),
         ]
-        self.spark.createDataFrame(row, GENERATIONS).coalesce(1).write.mode("errorifexists").parquet(
+        one_row(self.spark, row, GENERATIONS).write.mode("errorifexists").parquet(
             f"{self.root}/generations/{_generation_folder(gen)}"
         )
 
@@ -306,11 +304,11 @@ class MartStore:
         for i, name in enumerate(RUN_LOG_COLUMNS):
             if name in ("start_time", "end_time", "last_update_ts") and values[i] is not None:
                 values[i] = instant(values[i])
-        frame = self.spark.createDataFrame([tuple(values)], REPORT_RUNS)
+        frame = one_row(self.spark, values, REPORT_RUNS)
         folder = escape_partition_value(entry["run_id"])
         while True:
             written_to = self.generation.log_dir
-            frame.coalesce(1).write.mode("errorifexists").parquet(f"{written_to}/{folder}")
+            frame.write.mode("errorifexists").parquet(f"{written_to}/{folder}")
             self._follow()
             if self.generation.log_dir == written_to:
                 if entry.get("status") == DONE and entry.get("end_time") is not None and entry.get("run_seq"):

@@ -7,10 +7,12 @@ come back, in declared order. Column pruning and filters still reach the Parquet
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymark import schemas
@@ -60,6 +62,12 @@ def read_named(spark: SparkSession, tables_dir: str, name: str, keep: tuple[str,
     return read_table(spark, table_path(tables_dir, name), schemas.TABLE_SCHEMAS[name], keep)
 
 
+def one_row(spark: SparkSession, values: Sequence, schema: T.StructType) -> DataFrame:
+    """One row made of literals. Unlike a row built from Python data, it needs no Python worker to be written."""
+    columns = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(values, schema.fields)]
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path, in any store that Spark reads, is a folder."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
