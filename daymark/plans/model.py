@@ -3,8 +3,8 @@
 Payments are the newest versions over the whole history (non-NULL ids). The label is
 whether any loss case names the payment. Features come only from the payment's event
 versions: the newest version's amount and dimensions, plus how many versions it had and
-whether its amount or decision changed between them. A Spark ML pipeline (string
-indexing, one-hot encoding, logistic regression) trains on payments whose newest version
+whether its amount or decision changed between them. A Spark ML pipeline (hashed
+dimension values, logistic regression) trains on payments whose newest version
 occurred before the cutoff and scores the rest; training and scoring are distributed, and
 the fitted model is deterministic for the same input.
 """
@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ TRAIN_BEFORE = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
 
 CATEGORICAL = tuple(DIMENSIONS) + tuple(ALERT_DIMENSIONS)
 NUMERIC = ("log_amount", "amount_missing", "versions", "amount_changed", "decision_changed", "remittance_length")
+HASHED_WIDTH = 1024
 
 
 def payment_features(events: DataFrame, spec: ReportSpec = DAILY_KPI) -> DataFrame:
@@ -69,14 +70,14 @@ def loss_labels(features: DataFrame, loss_cases: DataFrame) -> DataFrame:
 
 
 def propensity_estimator() -> Pipeline:
-    """Index and one-hot encode the dimensions, assemble features, weighted logistic regression."""
-    indexed = [f"{c}__idx" for c in CATEGORICAL]
-    encoded = [f"{c}__vec" for c in CATEGORICAL]
+    """Hash the dimension values to a fixed width, assemble features, weighted logistic regression.
+
+    Hashing needs no list of the values, however many a dimension has.
+    """
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-            VectorAssembler(inputCols=list(NUMERIC) + encoded, outputCol="features"),
+            FeatureHasher(inputCols=list(CATEGORICAL), outputCol="dimensions", numFeatures=HASHED_WIDTH),
+            VectorAssembler(inputCols=[*NUMERIC, "dimensions"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100, weightCol="weight"),
         ]
     )

@@ -24,13 +24,14 @@ def test_loss_model_ranks_held_out_payments(spark, sf01):
     scored_ids = {
         r[0]
         for r in con.execute(
-            "SELECT lifecycle_id FROM (SELECT lifecycle_id, max(occurred_at) m, count(*) FILTER (WHERE occurred_at IS NULL) n "
-            "FROM payment_events WHERE lower(event_type) = 'transfer_initiation' AND lifecycle_id IS NOT NULL GROUP BY 1)"
+            "SELECT lifecycle_id FROM payment_events "
+            "WHERE lower(event_type) = 'transfer_initiation' AND lifecycle_id IS NOT NULL GROUP BY 1 "
+            "HAVING coalesce(epoch_us(max(occurred_at)) >= epoch_us(TIMESTAMP '2025-11-01'), true)"
         ).fetchall()
     }
     assert scores.select("lifecycle_id").distinct().count() == scores.count()
     assert scores.where((F.col("loss_score") < 0) | (F.col("loss_score") > 1)).count() == 0
-    assert {r[0] for r in scores.select("lifecycle_id").collect()} <= scored_ids
+    assert {r[0] for r in scores.select("lifecycle_id").collect()} == scored_ids
     labels = spark.read.parquet(f"{sf01}/loss_cases.parquet").where("lifecycle_id IS NOT NULL").select("lifecycle_id").distinct()
     joined = scores.join(labels.withColumn("label", F.lit(1.0)), "lifecycle_id", "left").fillna({"label": 0.0})
     positives = joined.where("label = 1").count()
