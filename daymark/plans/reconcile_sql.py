@@ -68,3 +68,18 @@ SELECT coalesce(v.report_date, r.report_date) AS report_date,
        v.a AS visible_amount, r.a AS restated_amount,
        NOT (coalesce(v.p, 0) = coalesce(r.p, 0) AND v.a IS NOT DISTINCT FROM r.a) AS changed
 FROM v FULL JOIN r ON v.report_date = r.report_date"""
+
+# Rows of the published report and of a full rebuild that one has more often than the other.
+_COMPARED = (
+    f"create_timestamp, {DIMENSION_LIST}, channel_subtype, "
+    "transaction_amount_usd, count_of_payments, loss_amount, loss_count"
+)
+MART_COPY_DIFFERENCES_SQL = "WITH " + REBUILD_CTE + "," + VISIBLE_CTE + f"""
+SELECT {_COMPARED}, CAST(sum(l) AS BIGINT) AS left_rows, CAST(sum(r) AS BIGINT) AS right_rows
+FROM (
+  SELECT {_COMPARED}, 1 AS l, 0 AS r FROM visible WHERE report_name = 'daily_kpi_report'
+  UNION ALL
+  SELECT {_COMPARED}, 0, 1 FROM rebuilt
+)
+GROUP BY ALL HAVING sum(l) <> sum(r)
+"""
