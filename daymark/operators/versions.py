@@ -33,13 +33,18 @@ def version_order() -> list:
     ]
 
 
+def newest_first(columns: Sequence[str]) -> str:
+    """SQL order of versions, newest first; copies of one event are told apart by `columns`."""
+    return ", ".join(f"`{c}` DESC NULLS LAST" for c in (ORDER_TIME, ORDER_TIEBREAK, *columns))
+
+
 def latest_per_key(
     df: DataFrame,
-    key: str = "lifecycle_id",
+    key: str | Sequence[str] = "lifecycle_id",
     columns: Sequence[str] = (),
     versions_column: str | None = None,
 ) -> DataFrame:
-    """One row per key (NULL keys together): the newest version's `columns`.
+    """One row per key (one column or several, NULL keys together): the newest version's `columns`.
 
     Versions tied on time and event id (copies of one event) are told apart by `columns`
     in the given order, NULL lowest, so the choice is deterministic.
@@ -49,16 +54,16 @@ def latest_per_key(
     task. With `versions_column` (the key's row count, copies included) it is one aggregation,
     `max` over an ordering struct plus a count, which also combines on the map side.
     """
-    payload = [c for c in columns if c not in (key,)]
+    keys = [key] if isinstance(key, str) else list(key)
+    payload = [c for c in columns if c not in keys]
     if versions_column is None:
         # One expression: a series of runs builds this plan again and again.
-        order = ", ".join(f"`{c}` DESC NULLS LAST" for c in (ORDER_TIME, ORDER_TIEBREAK, *payload))
-        newest_first = f"row_number() OVER (PARTITION BY `{key}` ORDER BY {order})"
-        ranked = df.withColumn("_rank", F.expr(newest_first))
-        return ranked.where(F.col("_rank") == 1).select(key, *payload)
+        group = ", ".join(f"`{c}`" for c in keys)
+        ranked = df.withColumn("_rank", F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY {newest_first(payload)})"))
+        return ranked.where(F.col("_rank") == 1).select(*keys, *payload)
     newest = F.max(F.struct(*version_order(), *[F.col(c) for c in payload])).alias("_newest")
-    out = df.groupBy(key).agg(newest, F.count(F.lit(1)).alias(versions_column))
-    return out.select(F.col(key), *[F.col(f"_newest.{c}").alias(c) for c in payload], F.col(versions_column))
+    out = df.groupBy(*keys).agg(newest, F.count(F.lit(1)).alias(versions_column))
+    return out.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in payload], F.col(versions_column))
 
 
 def number_versions(
@@ -69,10 +74,10 @@ def number_versions(
     If some key has more than `rows_per_task` rows, each hour of a key is numbered on its own, and the
     rows of the key's later hours are added.
     """
-    newest_first = [F.col(ORDER_TIME).desc_nulls_last(), F.col(ORDER_TIEBREAK).desc_nulls_last()]
+    order = [F.col(ORDER_TIME).desc_nulls_last(), F.col(ORDER_TIEBREAK).desc_nulls_last()]
     largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     if largest <= rows_per_task:
-        place = F.row_number().over(Window.partitionBy(key).orderBy(*newest_first))
+        place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
         return df.withColumn(rank_column, place)
     hour = F.date_trunc("hour", ORDER_TIME)
     later_hours = (
@@ -83,7 +88,7 @@ def number_versions(
         .agg(F.count(F.lit(1)).alias("_rows"))
         .select("_key", "_hour", F.coalesce(F.sum("_rows").over(later_hours), F.lit(0)).alias("_before"))
     )
-    within = F.row_number().over(Window.partitionBy(key, hour).orderBy(*newest_first))
+    within = F.row_number().over(Window.partitionBy(key, hour).orderBy(*order))
     same_hour = F.col(key).eqNullSafe(F.col("_key")) & hour.eqNullSafe(F.col("_hour"))
     return (
         df.withColumn("_within", within)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from daymark.plans import lookback
 from daymark.plans.lookback import MATCH_SHARE, lookback_search
 from daymark.plans.model import loss_propensity_model
 from tests.compare import duckdb_over
@@ -59,6 +60,14 @@ def test_lookback_search_stops_at_the_first_matching_lookback(spark, sf001):
     assert all(r["matching_days"] <= r["report_days"] for r in rows)
 
 
+def test_the_events_are_ranked_once_for_all_lookbacks(spark, sf0001, monkeypatch):
+    ranked = []
+    restate_window = lookback.restate_window
+    monkeypatch.setattr(lookback, "restate_window", lambda *a, **k: ranked.append(a) or restate_window(*a, **k))
+    assert lookback_search(spark, sf0001).count() > 1
+    assert len(ranked) == 1
+
+
 def test_model_scores_after_a_counted_write_in_the_same_session(spark, sf001):
     from daymark.plans.runs import insert_select
 
