@@ -12,6 +12,7 @@ from daymark.plans.config import DAILY_KPI
 from daymark.plans.lookback import replayed_days
 from daymark.plans.report import prepare_sources, report_rows
 from daymark.plans.runs import daily_backfill_replay, replay_daily
+from daymark.plans.series import daily_series
 from daymark.plans.store import MartStore
 from daymark.plans.window import RefreshWindow
 from daymark.schemas import KPI_MART
@@ -61,3 +62,19 @@ def test_backfill_shows_each_day_as_the_last_run_that_covers_it(spark, sf001):
             run = run.where(F.col("create_timestamp") < F.lit(replaced_from))
         expected += map(repr, run.collect())
     assert sorted(map(repr, rows.drop("run_id").collect())) == sorted(expected)
+
+
+def test_a_series_of_runs_has_the_rows_of_each_run(spark, odd):
+    """Whole rows of runs over repeated, late and reordered versions, with short and long windows."""
+    for lookback, bounded in ((3, True), (120, False)):
+        spec = DAILY_KPI.with_(lookback_days=lookback, receipt_upper_bound=bounded)
+        sources = prepare_sources(EventSources.from_dir(spark, odd), spec)
+        series = daily_series(sources, spec, dt.date(2025, 9, 1), dt.date(2025, 12, 1))
+        for end in (dt.datetime(2025, 9, 1, tzinfo=UTC), dt.datetime(2025, 10, 17, tzinfo=UTC), dt.datetime(2025, 12, 1, tzinfo=UTC)):
+            window = RefreshWindow(spec.report_name, None, end - dt.timedelta(days=lookback + 1), end)
+            assert series.covers(window)
+            expected, found = report_rows(sources, window, spec), series.rows(window)
+            assert found.dtypes == expected.dtypes
+            rows = sorted(map(repr, found.collect()))
+            assert rows and rows == sorted(map(repr, expected.collect()))
+        assert not series.covers(RefreshWindow(spec.report_name, None, window.start - dt.timedelta(days=1), end))
