@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -198,3 +199,17 @@ def test_the_model_predicts_held_out_texts_better_than_counts(spark):
     scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10 != 0)
     base, score = scored.filter(~F.col("learned")).agg(F.sum("base_score"), F.sum("score")).first()
     assert score > 0.8 * base  # both are negative
+
+
+def test_the_network_learns_from_every_training_text():
+    """Texts made up for the test: each training text's words reach a trainer, whole and once."""
+    texts = [b"one two", None, b"three", b"one one four"] * 500
+    learned = [True, True, False, True] * 500
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(2000), "learned": learned, "text": pa.array(texts, pa.binary())})
+    (chunk,) = language_model._encoded(iter([rows]))
+    symbols = {language_model.END: 0, b"one": 1, b"two": 2, b"three": 3, b"four": 4}
+    corpus = language_model.Corpus(8 * 500, 4, symbols, np.zeros(0), np.zeros(0))
+    columns = chunk.select(["chunk", "learned", "lengths", "tokens", "words"])
+    lessons = list(language_model._lessons(corpus, 3)(iter([columns])))
+    read = np.frombuffer(b"".join(part["symbols"][0].as_py() for part in lessons), np.int16)
+    assert read.tolist() == [1, 2, 0, 0, 1, 1, 4, 0] * 500
