@@ -17,12 +17,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions.clocks import day_start, instant, midnight, millis_to_instant, ts_lit
-from daymark.operators.enrich import attach_side_measures, enrich_left
+from daymark.operators.enrich import attach_side_measures, broadcast_if_small, enrich_left
 from daymark.operators.filters import filter_event_types
 from daymark.operators.versions import latest_per_key
 from daymark.plans.config import DAILY_KPI, HISTORY_START, SCHEDULED_AS_OF, ReportSpec
@@ -49,12 +50,14 @@ def _read(spark: SparkSession, root: str, kind: str, runs: Sequence[str]) -> Dat
 def moved_payments(arrived: DataFrame, standing: DataFrame | None) -> DataFrame:
     """Versions that the arrived ones bring into the report (`step` 1) or push out of it (-1).
 
-    `standing` holds the versions of earlier runs; only those of the payments that arrived are used.
+    `standing` holds the versions of earlier runs; only those of the payments that arrived are used, and
+    the others are left out where they are read, unless too many payments arrived to tell every task.
     """
     new = latest_per_key(arrived, "lifecycle_id", VERSION_COLUMNS)
     if standing is None:
         return new.withColumn("step", F.lit(1))
-    touched = new.select(F.col("lifecycle_id").alias("_id"))
+    new = new.checkpoint()
+    touched = broadcast_if_small(new.select(F.col("lifecycle_id").alias("_id")))
     old = standing.where("step = 1").join(touched, F.expr("lifecycle_id <=> _id"), "left_semi").drop("step")
     old = latest_per_key(old, "lifecycle_id", VERSION_COLUMNS)
     newest = latest_per_key(old.unionByName(new), "lifecycle_id", VERSION_COLUMNS)
@@ -94,6 +97,7 @@ def apply_arrivals(
     received = millis_to_instant(F.col("received_at_ms"))
     events = sources.events.where((received >= ts_lit(start)) & (F.col("ingested_at") >= ts_lit(start)))
     events = events.withColumn("arrived_at", F.greatest(received, "ingested_at"))
+    sources = replace(sources, measures=broadcast_if_small(sources.measures))
     done = finished_runs(spark, root)
     for end in sorted(map(instant, run_ends)):
         if end in done:
@@ -129,7 +133,9 @@ def standing_report(spark: SparkSession, root: str) -> DataFrame:
 def kpi_delta_refresh(spark: SparkSession, tables_dir: str, spec: ReportSpec = DAILY_KPI) -> DataFrame:
     """The changes that ten daily runs publish after the report first stood for the history before them."""
     root = scratch_dir(spark, "report-changes")
-    sources = prepare_sources(EventSources.from_dir(spark, tables_dir), spec)
+    tables = EventSources.from_dir(spark, tables_dir)
+    events = tables.events.select("lifecycle_id", "event_type", "ingested_at", *VERSION_COLUMNS)
+    sources = prepare_sources(replace(tables, events=events), spec)
     days = (midnight(SCHEDULED_AS_OF) - FIRST_RUN).days
     apply_arrivals(root, sources, [FIRST_RUN + dt.timedelta(days=day) for day in range(days + 1)])
     return published_changes(spark, root).where(F.col("run_end") > ts_lit(FIRST_RUN))

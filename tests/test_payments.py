@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from daymark.plans import changes, payments, payments_sql
+from daymark.plans import changes, layout, payments, payments_sql
 from daymark.plans.config import DAILY_KPI, HISTORY_START
 from daymark.plans.reconcile import full_rebuild
 from daymark.plans.report import prepare_sources
@@ -87,3 +88,30 @@ def test_the_report_kept_by_changes_equals_full_rebuilds(spark, odd, tmp_path, m
     assert moved.where("payments_change < 0").count() > 0
     with pytest.raises(ValueError):
         changes.apply_arrivals(root, sources, [dt.datetime(2025, 10, 1, tzinfo=UTC)])
+
+
+def test_payments_that_stay_are_left_out_before_the_shuffle(spark, capsys):
+    start = dt.datetime(2025, 9, 1, tzinfo=UTC)
+    rows = [{"lifecycle_id": f"p{i}" if i else None, "event_id": i, "occurred_at": start, "ingested_at": start} for i in range(50)]
+    standing = made_up_events(spark, rows).withColumn("step", F.lit(1))
+    arrived = made_up_events(spark, [{**row, "event_id": row["event_id"] + 100} for row in rows[:2]])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large for Spark's own choice
+    try:
+        moved = changes.moved_payments(arrived, standing)
+        moved.explain()
+        found = moved.select("lifecycle_id", "event_id", "step").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert set(map(tuple, found)) == {(None, 0, -1), (None, 100, 1), ("p1", 1, -1), ("p1", 101, 1)}
+
+
+def test_a_large_event_table_is_laid_out_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 10)
+    start = dt.datetime(2025, 9, 1, tzinfo=UTC)
+    events = made_up_events(spark, [{"event_id": i, "ingested_at": start + dt.timedelta(seconds=i)} for i in range(400)])
+    stored = layout.write_by_day(events, str(tmp_path / "events"))
+    assert sorted(row["event_id"] for row in stored.select("event_id").collect()) == list(range(400))
+    assert len(list(Path(tmp_path).rglob("*.parquet"))) > 30
