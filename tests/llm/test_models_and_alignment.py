@@ -124,6 +124,29 @@ def test_hard_negatives(spark, monkeypatch):
     assert hard_negatives.hard_negatives(frame.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_an_anchor_is_scored_once_for_all_its_positives(spark, monkeypatch):
+    """Made-up vectors, some too long for exact scores in single precision."""
+    pick = np.random.default_rng(5)
+    lengths = np.where(np.arange(300) % 3 == 0, 900.0, 1.0)[:, None]
+    rows = [(i, vector.tolist(), i % 4) for i, vector in enumerate(pick.normal(size=(300, 6)) * lengths)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    searched = []
+    best_rows = hard_negatives._best_rows
+
+    def noted(queries, *rest):
+        searched.append(queries.count())
+        return best_rows(queries, *rest)
+
+    monkeypatch.setattr(hard_negatives, "_best_rows", noted)
+    found = hard_negatives.hard_negatives(frame, F.col("vec_id") % 10 == 0).collect()
+    assert searched == [30, 30]
+    vectors = [[math.floor(256 * x) for x in vector] for _, vector, _ in rows]
+    assert len(found) > 100
+    for row in found:
+        for other, score in ((row["positive_id"], row["positive_score"]), (row["negative_id"], row["negative_score"])):
+            assert score == sum(map(int.__mul__, vectors[row["anchor_id"]], vectors[other]))
+
+
 # ---- language model -------------------------------------------------------------------
 def test_recurrent_gradients():
     pick = np.random.default_rng(1)
